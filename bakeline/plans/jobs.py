@@ -275,3 +275,71 @@ def hourly_machine_utilization(spark, data_dir):
 
 def daily_state_minutes(spark, data_dir):
     return timeline.daily_state_minutes(*_t(spark, data_dir, "state_log"))
+
+
+# --- extracts -------------------------------------------------------------------
+
+from bakeline.plans import refresh  # noqa: E402
+from bakeline.sources import extracts, merge  # noqa: E402
+
+
+def _lines(spark, data_dir):
+    return read_table(spark, data_dir, "extract_lines")
+
+
+def ingest_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore(spark)
+    refresh.load_extracts(_lines(spark, data_dir), store)
+    return store.read("state_log")
+
+
+def extract_load_status(spark, data_dir):
+    return extracts.extract_load_status(_lines(spark, data_dir))
+
+
+def parse_extract_timestamps(spark, data_dir):
+    return extracts.parse_extract_timestamps(_lines(spark, data_dir))
+
+
+def normalize_extract_headers(spark, data_dir):
+    return extracts.normalize_extract_headers(_lines(spark, data_dir))
+
+
+def late_extract_rows(spark, data_dir):
+    return extracts.late_extract_rows(_lines(spark, data_dir))
+
+
+def load_row_counts(spark, data_dir):
+    return extracts.load_row_counts(extracts.extract_load_status(_lines(spark, data_dir)))
+
+
+def quarantine_bad_extract_lines(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    store = store or TableStore(spark)
+    store.replace(extracts.quarantine_bad_extract_lines(lines), "extract_quarantine", materialise=False)
+    store.replace(extracts.clean_extract_rows(lines), "state_log_clean_lines", materialise=False)
+    return store.read("extract_quarantine")
+
+
+def merge_machine_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    store = store or TableStore(spark)
+    merged = merge.merge_machine_extracts(
+        read_table(spark, data_dir, "machines"), extracts.loaded_rows(lines, "machines")
+    )
+    store.replace(merged, "machines_merged")
+    return store.read("machines_merged")
+
+
+def merge_target_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    store = store or TableStore(spark)
+    merged = merge.merge_target_extracts(
+        read_table(spark, data_dir, "target_speeds"), extracts.loaded_rows(lines, "target_speeds")
+    )
+    store.replace(merged, "target_speeds_merged")
+    return store.read("target_speeds_merged")
+
+
+def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    return refresh.nightly_oee_refresh(_lines(spark, data_dir), store or TableStore(spark))
