@@ -41,3 +41,18 @@ def is_padded(c: str | Column) -> Column:
     """True when the value begins or ends with a space; null for null."""
     c = _col(c)
     return c.startswith(" ") | c.endswith(" ")
+
+
+def hour_start(c: str | Column) -> Column:
+    """Start of the clock hour of a zone-less timestamp, without any zone.
+
+    ``date_trunc`` goes through the session time zone; building the value
+    from its fields keeps wall-clock hours exact on every session.
+    """
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def day_start(c: str | Column) -> Column:
+    """Midnight of the calendar day of a zone-less timestamp."""
+    return F.to_date(_col(c)).cast("timestamp_ntz")

@@ -343,3 +343,65 @@ def merge_target_extracts(spark: SparkSession, data_dir: str, store: TableStore
 
 def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     return refresh.nightly_oee_refresh(_lines(spark, data_dir), store or TableStore(spark))
+
+
+# --- row quarantine ---------------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from bakeline.operators import checks  # noqa: E402
+from bakeline.sources.tables import LOG_COLUMNS  # noqa: E402
+
+
+def quarantine_log_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write clean rows and quarantined rows (with reasons) to two tables."""
+    log, machines, products = _t(spark, data_dir, "state_log", "machines", "products")
+    store = store or TableStore(spark)
+    tagged = checks.quarantine_log_rows(log, machines, products)
+    store.replace(tagged, "state_log_checked", materialise=False)
+    checked = store.read("state_log_checked")
+    store.replace(checked.where(F.size("reasons") == 0).select(*LOG_COLUMNS), "state_log_clean", materialise=False)
+    store.replace(checked.where(F.size("reasons") > 0), "state_log_quarantine", materialise=False)
+    clean = store.read("state_log_clean").withColumn("reasons", F.array().cast("array<string>"))
+    return clean.unionByName(store.read("state_log_quarantine"))
+
+
+# --- streams ------------------------------------------------------------------------
+
+from bakeline.streaming import extract_stream, log_streams  # noqa: E402
+from bakeline.streaming.sinks import stream_folder  # noqa: E402
+
+
+def _log_source(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/state_log.parquet*"
+
+
+def streaming_kpi_totals(spark, data_dir):
+    src = _log_source(data_dir)
+    return log_streams.streaming_kpi_totals(spark, src, stream_folder(spark, "kpi_totals", src))
+
+
+def streaming_hourly_output(spark, data_dir):
+    src = _log_source(data_dir)
+    return log_streams.streaming_hourly_output(spark, src, stream_folder(spark, "hourly_output", src))
+
+
+def streaming_current_state(spark, data_dir):
+    src = _log_source(data_dir)
+    return log_streams.streaming_current_state(spark, src, stream_folder(spark, "current_state", src))
+
+
+def streaming_row_checks(spark, data_dir):
+    src = _log_source(data_dir)
+    machines, products = _t(spark, data_dir, "machines", "products")
+    return log_streams.streaming_row_checks(spark, src, machines, products, stream_folder(spark, "row_checks", src))
+
+
+def streaming_dedup_log(spark, data_dir):
+    src = _log_source(data_dir)
+    return log_streams.streaming_dedup_log(spark, src, stream_folder(spark, "dedup_log", src))
+
+
+def incremental_extract_load(spark, data_dir):
+    src = f"{data_dir.rstrip('/')}/extract_lines.parquet*"
+    return extract_stream.incremental_extract_load(spark, src, stream_folder(spark, "extract_load", src))
