@@ -50,3 +50,23 @@ def row_reasons(log: DataFrame, machines: DataFrame, products: DataFrame) -> Dat
 def quarantine_log_rows(log: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
     """Every log row with its reasons; an empty array marks a clean row."""
     return row_reasons(log, machines, products)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+from bakeline.functions.sql import nk as _nk  # noqa: E402
+
+_REASONS_SQL = f"""
+    list_sort(list_filter([
+        CASE WHEN {' OR '.join(f'f.{c} IS NULL' for c in LOG_COLUMNS)} THEN 'null_value' END,
+        CASE WHEN f.end_date_time < f.start_date_time THEN 'end_before_start' END,
+        CASE WHEN f.duration <= 0 THEN 'nonpositive_duration' END,
+        CASE WHEN f.good_made_biscuits > f.total_biscuits_made THEN 'good_exceeds_total' END,
+        CASE WHEN f.total_biscuits_made < 0 OR f.good_made_biscuits < 0 THEN 'negative_output' END,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM machines m WHERE {_nk('m.machine_name')} = {_nk('f.machine')})
+             THEN 'orphan_machine' END,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM products p WHERE {_nk('p.product_name')} = {_nk('f.product')})
+             THEN 'orphan_product' END
+    ], lambda x: x IS NOT NULL))"""
+QUARANTINE_LOG_ROWS_SQL = f"SELECT f.*, {_REASONS_SQL} AS reasons FROM state_log f"
+ROW_CHECKS_SQL = f"SELECT * FROM ({QUARANTINE_LOG_ROWS_SQL}) WHERE len(reasons) > 0"

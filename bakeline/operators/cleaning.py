@@ -64,3 +64,31 @@ def attach_targets(log: DataFrame, targets: DataFrame) -> DataFrame:
     return lg.join(t, lg["machine_product_key"] == t["_tkey"], "left").select(
         *LOG_COLUMNS, "target_per_hour"
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+
+from bakeline.functions.sql import LOG_JOINED_TARGETS as _JOINED, nk as _nk, tr as _tr  # noqa: E402
+
+
+def _key_sql(m: str, p: str) -> str:
+    return f"length({_nk(m)})::VARCHAR || ':' || {_nk(m)} || '|' || {_nk(p)}"
+
+
+CLEAN_LOG_SQL = f"""
+SELECT {_tr('machine')} AS machine, start_date_time, end_date_time, duration, total_biscuits_made,
+       good_made_biscuits, {_tr('oee_category')} AS oee_category, {_tr('product')} AS product,
+       {_key_sql('machine', 'product')} AS machine_product_key
+FROM state_log
+"""
+CLEAN_TARGETS_SQL = f"""
+SELECT {_tr('machine')} AS machine, {_tr('product')} AS product, target_biscuits_per_hour,
+       {_key_sql('machine', 'product')} AS machine_product_key
+FROM target_speeds
+"""
+ATTACH_TARGETS_SQL = f"""
+SELECT {_tr('machine')} AS machine, start_date_time, end_date_time, duration, total_biscuits_made,
+       good_made_biscuits, {_tr('oee_category')} AS oee_category, {_tr('product')} AS product,
+       tgt AS target_per_hour
+FROM ({_JOINED})
+"""

@@ -473,3 +473,178 @@ def longest_downtime_events(log: DataFrame, n: int = 3) -> DataFrame:
     return top.join(labels, top["_mk"].eqNullSafe(labels["_lk"]), "inner").select(
         "machine", F.col("rank").cast("int").alias("rank"), "state", "start_date_time", "duration"
     )
+
+
+# --- reference SQL: row-level joins and groups, no partial aggregation ----------
+
+from bakeline.functions.sql import (  # noqa: E402
+    DOWN as _DOWN,
+    LOG_JOINED_TARGETS as _JOINED,
+    PLANNED as _PLANNED,
+    RUN as _RUN,
+    STATE as _STATE,
+    nk as _nk,
+    sum_if as _sum_if,
+    tr as _tr,
+)
+
+_EXPECTED_SQL = _sum_if(_PLANNED, "duration * coalesce(tgt, 0) / 60.0")
+_PERF_SQL = f"CASE WHEN {_EXPECTED_SQL} > 0 THEN sum(total_biscuits_made) / {_EXPECTED_SQL} ELSE 0 END"
+_BASE_SQL = f"""
+       {_sum_if(_PLANNED)} AS planned_min,
+       {_sum_if(_DOWN)} AS downtime_min,
+       sum(total_biscuits_made)::BIGINT AS total_output,
+       sum(good_made_biscuits)::BIGINT AS good_output"""
+_BASE_RUN_SQL = f"""
+       {_sum_if(_PLANNED)} AS planned_min,
+       {_sum_if(_DOWN)} AS downtime_min,
+       {_sum_if(_PLANNED)} - {_sum_if(_DOWN)} AS run_min,
+       sum(total_biscuits_made)::BIGINT AS total_output,
+       sum(good_made_biscuits)::BIGINT AS good_output"""
+_TYPES_SQL = f"""
+    SELECT {_nk('machine_name')} AS k, min(machine_type) AS machine_type
+    FROM machines WHERE machine_name IS NOT NULL GROUP BY 1
+"""
+
+KPI_SUMMARY_SQL = f"""
+SELECT {_sum_if(_PLANNED)} AS planned_min, {_sum_if(_DOWN)} AS downtime_min,
+       {_sum_if(_PLANNED)} - {_sum_if(_DOWN)} AS run_min,
+       sum(total_biscuits_made)::BIGINT AS total_output, sum(good_made_biscuits)::BIGINT AS good_output
+FROM state_log
+"""
+DOWNTIME_BY_CAUSE_SQL = f"""
+WITH s AS (
+  SELECT coalesce({_sum_if(f"{_STATE} = 'cc (changeover cleaning)'")}, 0) AS cc_min,
+         coalesce({_sum_if(f"{_STATE} = 'pm (maintenance)'")}, 0) AS pm_min
+  FROM state_log)
+SELECT cc_min::DOUBLE AS cc_min, pm_min::DOUBLE AS pm_min, (cc_min + pm_min) / 60.0 AS downtime_hours,
+       cc_min / nullif(cc_min + pm_min, 0) AS cc_share, pm_min / nullif(cc_min + pm_min, 0) AS pm_share
+FROM s
+"""
+CATEGORY_BREAKDOWN_SQL = f"""
+SELECT min({_tr('oee_category')}) AS category, count(*)::BIGINT AS record_count,
+       sum(duration) AS total_minutes, sum(total_biscuits_made)::BIGINT AS total_output,
+       sum(good_made_biscuits)::BIGINT AS good_output
+FROM state_log GROUP BY {_STATE}
+"""
+MACHINE_PERFORMANCE_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, {_BASE_SQL},
+       {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
+FROM ({_JOINED}) GROUP BY {_nk('machine')}
+"""
+MACHINE_DAILY_KPIS_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, start_date_time::DATE AS day, {_BASE_RUN_SQL},
+       {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
+FROM ({_JOINED}) GROUP BY {_nk('machine')}, start_date_time::DATE
+"""
+MACHINE_PRODUCT_PERFORMANCE_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, min({_tr('product')}) AS product,
+       {_sum_if(_PLANNED)} AS planned_min, sum(total_biscuits_made)::BIGINT AS total_output,
+       {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance, bool_or(matched) AS has_target
+FROM ({_JOINED}) GROUP BY {_nk('machine')}, {_nk('product')}
+"""
+MACHINE_TYPE_KPIS_SQL = f"""
+SELECT ty.machine_type, count(DISTINCT {_nk('j.machine')})::BIGINT AS machines, {_BASE_RUN_SQL},
+       {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
+FROM ({_JOINED}) j LEFT JOIN ({_TYPES_SQL}) ty ON ty.k = {_nk('j.machine')}
+GROUP BY ty.machine_type
+"""
+_ROLLUP_M_SQL = f"""
+SELECT ty.machine_type, min({_tr('f.machine')}) AS machine, {_BASE_SQL}
+FROM state_log f LEFT JOIN ({_TYPES_SQL}) ty ON ty.k = {_nk('f.machine')}
+GROUP BY ty.machine_type, {_nk('f.machine')}
+"""
+KPI_ROLLUP_SQL = f"""
+WITH m AS ({_ROLLUP_M_SQL})
+SELECT 'machine' AS level, machine_type, machine, planned_min, downtime_min, planned_min - downtime_min AS run_min,
+       total_output, good_output FROM m
+UNION ALL
+SELECT 'type', machine_type, NULL, sum(planned_min), sum(downtime_min), sum(planned_min) - sum(downtime_min),
+       sum(total_output)::BIGINT, sum(good_output)::BIGINT FROM m GROUP BY machine_type
+UNION ALL
+SELECT 'all', NULL, NULL, sum(planned_min), sum(downtime_min), sum(planned_min) - sum(downtime_min),
+       sum(total_output)::BIGINT, sum(good_output)::BIGINT FROM m
+"""
+MACHINE_OEE_SQL = f"""
+WITH g AS (
+  SELECT min({_tr('machine')}) AS machine, {_sum_if(_PLANNED)} AS planned, {_sum_if(_RUN)} AS run,
+         sum(total_biscuits_made) AS total, sum(good_made_biscuits) AS good,
+         {_sum_if(_RUN, "duration * coalesce(tgt, 0) / 60.0")} AS run_expected
+  FROM ({_JOINED}) GROUP BY {_nk('machine')})
+SELECT machine, run / nullif(planned, 0) AS availability, total / nullif(run_expected, 0) AS performance,
+       good::DOUBLE / nullif(total, 0)::DOUBLE AS quality,
+       (run / nullif(planned, 0)) * (total / nullif(run_expected, 0)) * (good::DOUBLE / nullif(total, 0)::DOUBLE) AS oee
+FROM g
+"""
+ROLLING_7DAY_PERFORMANCE_SQL = f"""
+WITH d AS (
+  SELECT {_nk('machine')} AS k, min({_tr('machine')}) AS machine, start_date_time::DATE AS day,
+         sum(total_biscuits_made) AS total, {_EXPECTED_SQL} AS expected
+  FROM ({_JOINED}) WHERE start_date_time IS NOT NULL
+  GROUP BY {_nk('machine')}, start_date_time::DATE),
+w AS (
+  SELECT machine, day,
+         sum(total) OVER (PARTITION BY k ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS t7,
+         sum(expected) OVER (PARTITION BY k ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS e7
+  FROM d)
+SELECT machine, day, t7::BIGINT AS total_output_7d, e7 AS expected_output_7d,
+       CASE WHEN e7 > 0 THEN t7 / e7 ELSE 0 END AS performance_7d
+FROM w
+"""
+TARGET_COVERAGE_GAPS_SQL = f"""
+SELECT min({_tr('f.machine')}) AS machine, min({_tr('f.product')}) AS product, count(*)::BIGINT AS log_rows,
+       sum(duration) AS planned_min, sum(total_biscuits_made)::BIGINT AS total_output
+FROM state_log f
+WHERE {_PLANNED.replace('oee_category', 'f.oee_category')}
+  AND NOT EXISTS (SELECT 1 FROM target_speeds t
+                  WHERE {_nk('t.machine')} = {_nk('f.machine')} AND {_nk('t.product')} = {_nk('f.product')})
+GROUP BY {_nk('f.machine')}, {_nk('f.product')}
+"""
+OUTPUT_IN_STOPPED_STATES_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, {_STATE} AS state, count(*)::BIGINT AS log_rows,
+       sum(duration) AS stopped_min, sum(total_biscuits_made)::BIGINT AS total_output
+FROM state_log
+WHERE ({_DOWN} OR NOT {_PLANNED}) AND total_biscuits_made > 0
+GROUP BY {_nk('machine')}, {_STATE}
+"""
+TOP_DOWNTIME_MACHINES_SQL = f"""
+WITH g AS (
+  SELECT min({_tr('machine')}) AS machine, coalesce({_sum_if(_DOWN)}, 0) AS downtime_min
+  FROM state_log GROUP BY {_nk('machine')})
+SELECT row_number() OVER (ORDER BY downtime_min DESC, machine ASC NULLS LAST)::INTEGER AS rank,
+       machine, downtime_min::DOUBLE AS downtime_min
+FROM g ORDER BY rank LIMIT 10
+"""
+MACHINE_STATE_MINUTES_SQL = f"""
+WITH g AS (
+  SELECT {_nk('machine')} AS k, min({_tr('machine')}) AS machine, {_STATE} AS state,
+         count(*)::BIGINT AS log_rows, sum(duration) AS minutes
+  FROM state_log GROUP BY {_nk('machine')}, {_STATE})
+SELECT machine, state, log_rows, minutes,
+       minutes / nullif(sum(minutes) OVER (PARTITION BY k), 0) AS share
+FROM g
+"""
+MAINTENANCE_STATS_SQL = f"""
+WITH g AS (
+  SELECT min({_tr('machine')}) AS machine,
+         count(*) FILTER (WHERE {_STATE} = 'pm (maintenance)')::BIGINT AS pm_events,
+         {_sum_if(f"{_STATE} = 'pm (maintenance)'")} AS pm_min,
+         {_sum_if(_RUN)} AS run_min
+  FROM state_log GROUP BY {_nk('machine')})
+SELECT machine, pm_events, pm_min, pm_min / nullif(pm_events, 0) AS mean_pm_min,
+       run_min, run_min / nullif(pm_events, 0) AS mean_run_between_pm
+FROM g
+"""
+LONGEST_DOWNTIME_EVENTS_SQL = f"""
+WITH d AS (
+  SELECT {_nk('machine')} AS k, {_tr('machine')} AS sp, {_STATE} AS state, start_date_time, duration
+  FROM state_log WHERE {_DOWN} AND duration IS NOT NULL),
+r AS (
+  SELECT k, state, start_date_time, duration,
+         row_number() OVER (PARTITION BY k ORDER BY duration DESC, start_date_time ASC NULLS LAST,
+                            state ASC NULLS LAST) AS rank
+  FROM d),
+l AS (SELECT k, min(sp) AS machine FROM d GROUP BY k)
+SELECT l.machine, r.rank::INTEGER AS rank, r.state, r.start_date_time, r.duration
+FROM r JOIN l ON l.k IS NOT DISTINCT FROM r.k WHERE r.rank <= 3
+"""

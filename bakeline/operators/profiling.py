@@ -154,3 +154,54 @@ def monthly_product_quality(log: DataFrame) -> DataFrame:
 def load_preview(log: DataFrame, n: int = 3) -> DataFrame:
     """A quick look at ``n`` stored rows; which rows is open."""
     return log.limit(n)
+
+
+# --- reference SQL ------------------------------------------------------------
+
+from bakeline.functions.sql import nk as _nk, tr as _tr  # noqa: E402
+from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR  # noqa: E402
+
+OBSERVATION_SPAN_SQL = """
+SELECT count(*)::BIGINT AS row_count, min(start_date_time) AS first_start, max(end_date_time) AS last_end,
+       (max(end_date_time)::DATE - min(start_date_time)::DATE)::INTEGER AS days_observed
+FROM state_log
+"""
+NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS null_{f.name}" for f in _SCHEMAS["state_log"].fields
+) + " FROM state_log"
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+    f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS null_count, "
+    f"CASE WHEN count(*) FILTER (WHERE {f.name} IS NULL) > 0 THEN 'HAS_NULLS' ELSE 'OK' END AS status FROM {t}"
+    for t in _STAR
+    for f in _SCHEMAS[t].fields
+)
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {i}::INTEGER AS ordinal, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, "
+    + (f"max(length({f.name}))::BIGINT" if f.dataType.simpleString() == "string" else "max(NULL::BIGINT)")
+    + f" AS max_length FROM {t}"
+    for t in _STAR
+    for i, f in enumerate(_SCHEMAS[t].fields, start=1)
+)
+MACHINE_TIME_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, count(*)::BIGINT AS record_count,
+       round(sum(duration::DECIMAL(38,10)), 2)::DOUBLE AS total_minutes,
+       round((sum(duration::DECIMAL(38,10)) / 60)::DECIMAL(38,10), 2)::DOUBLE AS total_hours
+FROM state_log GROUP BY {_nk('machine')}
+"""
+_QUALITY_COLS_SQL = """
+       sum(total_biscuits_made)::BIGINT AS total_output,
+       sum(good_made_biscuits)::BIGINT AS good_output,
+       (sum(total_biscuits_made) - sum(good_made_biscuits))::BIGINT AS scrap_output,
+       round((100.0 * sum(good_made_biscuits)::DOUBLE / nullif(sum(total_biscuits_made), 0)::DOUBLE)::DECIMAL(38,10), 2)::DOUBLE
+           AS quality_pct
+"""
+PRODUCT_QUALITY_SQL = f"""
+SELECT min({_tr('product')}) AS product, {_QUALITY_COLS_SQL}
+FROM state_log GROUP BY {_nk('product')}
+"""
+MONTHLY_PRODUCT_QUALITY_SQL = f"""
+SELECT min({_tr('product')}) AS product, date_trunc('month', start_date_time)::DATE AS month, {_QUALITY_COLS_SQL}
+FROM state_log GROUP BY {_nk('product')}, date_trunc('month', start_date_time)::DATE
+"""

@@ -222,3 +222,79 @@ def orphan_machine_rows(log: DataFrame, machines: DataFrame) -> DataFrame:
 
 def orphan_product_rows(log: DataFrame, products: DataFrame) -> DataFrame:
     return orphan_rows(log, "product", products, "product_name")
+
+
+# --- reference SQL ------------------------------------------------------------
+
+from bakeline.functions.sql import nk as _nk, padded as _padded, pk as _pk  # noqa: E402
+
+_DUP_GROUPS_SQL = f"""
+SELECT {_pk('machine')} AS machine, start_date_time, end_date_time, duration,
+       total_biscuits_made, good_made_biscuits, {_pk('oee_category')} AS oee_category,
+       {_pk('product')} AS product, count(*)::BIGINT AS occurrences
+FROM state_log
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+DUPLICATE_ROWS_SQL = _DUP_GROUPS_SQL
+DUPLICATE_GROUP_COUNT_SQL = f"SELECT count(*)::BIGINT AS duplicate_groups FROM ({_DUP_GROUPS_SQL})"
+DUPLICATE_SURPLUS_SQL = (
+    f"SELECT coalesce(sum(occurrences - 1), 0)::BIGINT AS surplus_rows FROM ({_DUP_GROUPS_SQL})"
+)
+DUPLICATE_MACHINE_KEYS_SQL = f"""
+SELECT {_pk('machine_name')} AS key, count(*)::BIGINT AS occurrences
+FROM machines GROUP BY 1 HAVING count(*) > 1
+"""
+DUPLICATE_PRODUCT_KEYS_SQL = f"""
+SELECT {_pk('product_name')} AS key, count(*)::BIGINT AS occurrences
+FROM products GROUP BY 1 HAVING count(*) > 1
+"""
+DUPLICATE_TARGET_KEYS_SQL = f"""
+SELECT {_nk('machine')} AS machine, {_nk('product')} AS product, count(*)::BIGINT AS occurrences,
+       count(DISTINCT target_biscuits_per_hour)::BIGINT AS distinct_speeds
+FROM target_speeds GROUP BY 1, 2 HAVING count(*) > 1
+"""
+DEDUP_LOG_SQL = "SELECT DISTINCT * FROM state_log"
+SPELLING_VARIANTS_SQL = f"""
+SELECT {_nk('product_name')} AS normalized,
+       count(DISTINCT product_name)::BIGINT AS variant_count,
+       array_to_string(list_sort(list(product_name)), ', ') AS variants
+FROM products WHERE product_name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT product_name) >= 2
+"""
+PADDED_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t} WHERE {_padded(c)}"
+    for t, c in PADDED_COLUMNS
+)
+PADDED_PAIRS_SQL = f"""
+SELECT DISTINCT machine,
+       CASE WHEN {_padded('machine')} THEN 'padded' ELSE 'normal' END AS machine_status,
+       product,
+       CASE WHEN {_padded('product')} THEN 'padded' ELSE 'normal' END AS product_status
+FROM state_log WHERE {_padded('machine')} OR {_padded('product')}
+"""
+PADDED_CELL_COUNT_SQL = "SELECT (" + " + ".join(
+    f"(SELECT count(*) FROM {t} WHERE {_padded(c)})" for t, c in PADDED_COLUMNS
+) + ")::BIGINT AS padded_cells"
+
+
+def _orphan_keys_sql(log_col: str, dim: str, dim_col: str, out: str) -> str:
+    return f"""
+SELECT {_nk(log_col)} AS {out}, count(*)::BIGINT AS log_rows
+FROM state_log f
+WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE {_nk('d.' + dim_col)} = {_nk('f.' + log_col)})
+GROUP BY 1
+"""
+
+
+def _orphan_rows_sql(log_col: str, dim: str, dim_col: str) -> str:
+    return f"""
+SELECT count(*)::BIGINT AS orphan_rows FROM state_log f
+WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE {_pk('d.' + dim_col)} = {_pk('f.' + log_col)})
+"""
+
+
+ORPHAN_MACHINES_SQL = _orphan_keys_sql("machine", "machines", "machine_name", "machine")
+ORPHAN_PRODUCTS_SQL = _orphan_keys_sql("product", "products", "product_name", "product")
+ORPHAN_MACHINE_ROWS_SQL = _orphan_rows_sql("machine", "machines", "machine_name")
+ORPHAN_PRODUCT_ROWS_SQL = _orphan_rows_sql("product", "products", "product_name")

@@ -122,3 +122,27 @@ def product_pack_consistency(products: DataFrame) -> DataFrame:
         )
         .where(F.col("issue").isNotNull())
     )
+
+
+# Reference SQL for the row listings.
+_ANY_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in LOG_COLUMNS)
+INCOMPLETE_ROWS_SQL = f"SELECT * FROM state_log WHERE {_ANY_NULL_SQL}"
+REVERSED_INTERVALS_SQL = "SELECT * FROM state_log WHERE end_date_time < start_date_time"
+INVALID_TIME_ROWS_SQL = "SELECT * FROM state_log WHERE end_date_time < start_date_time OR duration < 0"
+NONPOSITIVE_DURATIONS_SQL = "SELECT * FROM state_log WHERE duration <= 0"
+GOOD_EXCEEDS_TOTAL_SQL = "SELECT * FROM state_log WHERE good_made_biscuits > total_biscuits_made"
+NEGATIVE_OUTPUT_SQL = "SELECT * FROM state_log WHERE total_biscuits_made < 0 OR good_made_biscuits < 0"
+DURATION_MISMATCH_ROWS_SQL = """
+SELECT *, date_diff('second', start_date_time, end_date_time) / 60.0 AS elapsed_min
+FROM state_log
+WHERE start_date_time IS NOT NULL AND end_date_time IS NOT NULL AND duration IS NOT NULL
+  AND abs(duration - date_diff('second', start_date_time, end_date_time) / 60.0) > 1
+"""
+PRODUCT_PACK_CONSISTENCY_SQL = """
+SELECT product_name, bsicuits_per_pallet, biscuits_per_case, biscuits_per_pallet,
+       CASE WHEN bsicuits_per_pallet IS NULL OR biscuits_per_case IS NULL OR biscuits_per_pallet IS NULL
+            THEN 'incomplete' ELSE 'mismatch' END AS issue
+FROM products
+WHERE bsicuits_per_pallet IS NULL OR biscuits_per_case IS NULL OR biscuits_per_pallet IS NULL
+   OR bsicuits_per_pallet <> biscuits_per_case * biscuits_per_pallet
+"""

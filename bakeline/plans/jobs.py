@@ -405,3 +405,36 @@ def streaming_dedup_log(spark, data_dir):
 def incremental_extract_load(spark, data_dir):
     src = f"{data_dir.rstrip('/')}/extract_lines.parquet*"
     return extract_stream.incremental_extract_load(spark, src, stream_folder(spark, "extract_load", src))
+
+
+# --- approximate and analytical reports ----------------------------------------------
+
+from bakeline.operators import analytics, approx, suggest  # noqa: E402
+
+
+def approx_duration_quantiles(spark, data_dir):
+    return approx.approx_duration_quantiles(*_t(spark, data_dir, "state_log"))
+
+
+def approx_distinct_products(spark, data_dir):
+    return approx.approx_distinct_products(*_t(spark, data_dir, "state_log"))
+
+
+def approx_heavy_pairs(spark, data_dir):
+    return approx.approx_heavy_pairs(*_t(spark, data_dir, "state_log"))
+
+
+def orphan_name_suggestions(spark, data_dir):
+    return suggest.orphan_name_suggestions(*_t(spark, data_dir, "state_log", "machines"))
+
+
+def downtime_forecast(spark, data_dir):
+    return analytics.downtime_forecast(*_t(spark, data_dir, "state_log"))
+
+
+def performance_anomalies(spark, data_dir):
+    return analytics.performance_anomalies(*_t(spark, data_dir, "state_log", "target_speeds"))
+
+
+def machine_loss_clusters(spark, data_dir):
+    return analytics.machine_loss_clusters(*_t(spark, data_dir, "state_log"))

@@ -71,3 +71,27 @@ def quality_scorecard(log: DataFrame, machines: DataFrame, products: DataFrame)
         F.coalesce(F.col("error_count"), F.lit(0)).cast("bigint").alias("error_count"),
         F.when(F.coalesce(F.col("error_count"), F.lit(0)) == 0, "OK").otherwise("ERROR").alias("status"),
     )
+
+
+# --- reference SQL ------------------------------------------------------------
+
+from bakeline.functions.sql import padded as _padded, pk as _pk  # noqa: E402
+from bakeline.operators.quality import DUPLICATE_SURPLUS_SQL as _SURPLUS  # noqa: E402
+from bakeline.operators.quality import ORPHAN_MACHINE_ROWS_SQL as _OM, ORPHAN_PRODUCT_ROWS_SQL as _OP  # noqa: E402
+from bakeline.operators.quality import PADDED_CELL_COUNT_SQL as _PAD  # noqa: E402
+from bakeline.sources.tables import LOG_COLUMNS as _COLS  # noqa: E402
+
+_COUNTS_SQL = (
+    f"(SELECT count(*) FROM state_log WHERE {' OR '.join(c + ' IS NULL' for c in _COLS)})",
+    f"(SELECT surplus_rows FROM ({_SURPLUS}))",
+    "(SELECT count(*) FROM state_log WHERE duration <= 0)",
+    "(SELECT count(*) FROM state_log WHERE good_made_biscuits > total_biscuits_made)",
+    f"(SELECT padded_cells FROM ({_PAD}))",
+    f"(SELECT orphan_rows FROM ({_OM}))",
+    f"(SELECT orphan_rows FROM ({_OP}))",
+)
+QUALITY_SCORECARD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, '{desc}' AS description, {cnt}::BIGINT AS error_count, "
+    f"CASE WHEN {cnt} = 0 THEN 'OK' ELSE 'ERROR' END AS status"
+    for (name, desc), cnt in zip(CHECKS, _COUNTS_SQL)
+)

@@ -9,26 +9,35 @@ materialised, so a failing computation leaves the earlier contents in place.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+LOCAL_ROOT_KEY = "spark.bakeline.localWorkDir"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: results must go to storage every executor and
-    the driver can see, never to a machine-local folder.
+    On a cluster the setting must be present: results and stream state go to
+    storage every executor and the driver can see, never to a machine-local
+    folder. Only a local-mode session without the setting gets a fresh
+    temporary folder of its own, kept for the rest of the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get(LOCAL_ROOT_KEY, None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs"
+            )
+        root = tempfile.mkdtemp(prefix="bakeline-")
+        spark.conf.set(LOCAL_ROOT_KEY, root)
     return root.rstrip("/")
 
 

@@ -26,7 +26,8 @@ from bakeline.streaming.sinks import (
     run_until_caught_up,
 )
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,9 +149,9 @@ def _recency() -> Column:
     s, e = F.col("start_date_time"), F.col("end_date_time")
     state = state_of("oee_category")
     return F.struct(
-        (-F.timestamp_diff("MICROSECOND", _EPOCH, s)).alias("_neg_start"),
+        (-F.timestamp_diff("MICROSECOND", _epoch(), s)).alias("_neg_start"),
         e.isNull().alias("_end_null"),
-        F.coalesce(-F.timestamp_diff("MICROSECOND", _EPOCH, e), F.lit(0)).alias("_neg_end"),
+        F.coalesce(-F.timestamp_diff("MICROSECOND", _epoch(), e), F.lit(0)).alias("_neg_end"),
         state.isNull().alias("_state_null"),
         state.alias("state"),
         norm_key("product").alias("product"),
@@ -240,3 +241,38 @@ def streaming_dedup_log(spark: SparkSession, source: str, folder: str, max_files
     run_until_caught_up(start_dedup(read_log_stream(spark, source, max_files_per_trigger), folder))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields)
     return read_or_empty(spark, f"{folder}/distinct", schema)
+
+
+# --- reference SQL: each stream's final output equals these batch results -------
+
+from bakeline.functions.sql import DOWN as _DOWN, PLANNED as _PLANNED, STATE as _STATE  # noqa: E402
+from bakeline.functions.sql import nk as _nk, sum_if as _sum_if, tr as _tr  # noqa: E402
+from bakeline.operators.checks import ROW_CHECKS_SQL as _ROW_CHECKS  # noqa: E402
+from bakeline.operators.quality import DEDUP_LOG_SQL as _DEDUP  # noqa: E402
+
+STREAMING_KPI_TOTALS_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, count(*)::BIGINT AS log_rows,
+       {_sum_if(_PLANNED)} AS planned_min, {_sum_if(_DOWN)} AS downtime_min,
+       sum(total_biscuits_made)::BIGINT AS total_output, sum(good_made_biscuits)::BIGINT AS good_output
+FROM state_log GROUP BY {_nk('machine')}
+"""
+STREAMING_HOURLY_OUTPUT_SQL = f"""
+SELECT min({_tr('machine')}) AS machine, date_trunc('hour', start_date_time) AS window_start,
+       count(*)::BIGINT AS log_rows, sum(total_biscuits_made)::BIGINT AS total_output,
+       sum(good_made_biscuits)::BIGINT AS good_output
+FROM state_log WHERE start_date_time IS NOT NULL
+GROUP BY {_nk('machine')}, date_trunc('hour', start_date_time)
+"""
+STREAMING_CURRENT_STATE_SQL = f"""
+WITH v AS (SELECT *, {_nk('machine')} AS k, {_STATE} AS st, {_nk('product')} AS pr
+           FROM state_log WHERE start_date_time IS NOT NULL),
+l AS (SELECT k, min({_tr('machine')}) AS machine FROM v GROUP BY k),
+r AS (SELECT k, st, pr, start_date_time, end_date_time,
+             row_number() OVER (PARTITION BY k ORDER BY start_date_time DESC, end_date_time DESC NULLS LAST,
+                                st ASC NULLS LAST, pr ASC NULLS LAST) AS rn
+      FROM v)
+SELECT l.machine, r.st AS state, r.pr AS product, r.start_date_time, r.end_date_time
+FROM r JOIN l ON l.k IS NOT DISTINCT FROM r.k WHERE r.rn = 1
+"""
+STREAMING_ROW_CHECKS_SQL = _ROW_CHECKS
+STREAMING_DEDUP_LOG_SQL = _DEDUP
