@@ -49,3 +49,43 @@ def merge_target_extracts(targets: DataFrame, target_rows: DataFrame) -> DataFra
         [norm_key("machine"), norm_key("product")],
         ["machine", "product", "target_biscuits_per_hour"],
     )
+
+
+# --- reference SQL (file rows come from the loaded-file rows of the extracts) ---
+
+from bakeline.functions.sql import nk as _nk  # noqa: E402
+
+
+def upsert_sql(table: str, file_rows_sql: str, keys: list[str], cols: list[str]) -> str:
+    """SQL of the upsert: ``file_rows_sql`` yields file_name, line_no and ``cols``."""
+    kt = ", ".join(f"{_nk(k)} AS _k{i}" for i, k in enumerate(keys))
+    same = " AND ".join(f"n._k{i} IS NOT DISTINCT FROM t._k{i}" for i in range(len(keys)))
+    part = ", ".join(f"_k{i}" for i in range(len(keys)))
+    col_list = ", ".join(cols)
+    return f"""
+WITH fr AS (SELECT file_name, line_no, {col_list}, {kt} FROM ({file_rows_sql})),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY file_name DESC, line_no DESC) AS r
+                     FROM fr) WHERE r = 1),
+t AS (SELECT {col_list}, {kt} FROM {table})
+SELECT {col_list}, 'table' AS source FROM t WHERE NOT EXISTS (SELECT 1 FROM n WHERE {same})
+UNION ALL
+SELECT {col_list}, file_name AS source FROM n
+"""
+
+
+def _merge_sqls():
+    from bakeline.sources.extracts import loaded_rows_sql
+
+    machines = upsert_sql(
+        "machines", loaded_rows_sql("machines"), ["machine_name"], ["machine_name", "machine_type"]
+    )
+    targets = upsert_sql(
+        "target_speeds",
+        loaded_rows_sql("target_speeds"),
+        ["machine", "product"],
+        ["machine", "product", "target_biscuits_per_hour"],
+    )
+    return machines, targets
+
+
+MERGE_MACHINE_EXTRACTS_SQL, MERGE_TARGET_EXTRACTS_SQL = _merge_sqls()
