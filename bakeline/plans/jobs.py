@@ -29,7 +29,7 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def quality_scorecard(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     log, machines, products = _t(spark, data_dir, "state_log", "machines", "products")
     store = store or TableStore(spark)
-    store.replace(scorecard.quality_scorecard(log, machines, products), "quality_scorecard")
+    store.replace(scorecard.quality_scorecard(log, machines, products), "quality_scorecard", materialise=False)
     return store.read("quality_scorecard")
 
 
@@ -45,7 +45,7 @@ def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None
 def data_quality_audit(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     tables = {n: _optional(spark, data_dir, n) for n in STAR_TABLES}
     store = store or TableStore(spark)
-    store.replace(audit.data_quality_audit(tables), "data_quality_audit")
+    store.replace(audit.data_quality_audit(tables), "data_quality_audit", materialise=False)
     return store.read("data_quality_audit")
 
 
