@@ -27,55 +27,52 @@ CHECKS = (
 )
 
 
-def _row(df: DataFrame, idx: int, count_col: str) -> DataFrame:
-    name, desc = CHECKS[idx]
-    return df.select(
-        F.lit(idx).alias("_order"),
-        F.lit(name).alias("check_name"),
-        F.lit(desc).alias("description"),
-        F.col(count_col).cast("bigint").alias("error_count"),
-    )
+def _counts(df: DataFrame, pairs: list[tuple[int, str]]) -> DataFrame:
+    """Rows ``(_check, n)`` from one aggregate row, one per (check index, column)."""
+    arr = F.array(*[F.struct(F.lit(i).alias("_check"), F.col(c).cast("bigint").alias("n")) for i, c in pairs])
+    return df.select(F.inline(arr))
 
 
 def quality_scorecard(log: DataFrame, machines: DataFrame, products: DataFrame) -> DataFrame:
-    """Seven pass/fail checks over the log and the name dimensions."""
+    """Seven pass/fail checks over the log and the name dimensions.
+
+    Log scans: one fused aggregate for the row rules and padded cells, one
+    duplicate grouping, and one key reduction per referential check. Each
+    check contributes count rows by index; a final aggregate over at most a
+    dozen rows assembles the seven checks, present even at zero.
+    """
     fused = log.agg(
         F.count_if(rules.any_null()).alias("nulls"),
         F.count_if(rules.nonpositive_duration()).alias("bad_duration"),
         F.count_if(rules.good_exceeds_total()).alias("good_gt_total"),
-        (F.count_if(is_padded(F.col("machine"))) + F.count_if(is_padded(F.col("product")))).alias("log_padded"),
-    )
-    dim_padded = (
-        machines.agg(F.count_if(is_padded(F.col("machine_name"))).alias("n"))
-        .unionByName(products.agg(F.count_if(is_padded(F.col("product_name"))).alias("n")))
-        .agg(F.sum("n").alias("dim_padded"))
+        (F.count_if(is_padded(F.col("machine"))) + F.count_if(is_padded(F.col("product")))).alias("padded"),
     )
-    padded = fused.select("log_padded").unionByName(
-        dim_padded.select(F.col("dim_padded").alias("log_padded"))
-    ).agg(F.sum("log_padded").alias("padded"))
-    rows = [
-        _row(fused, 0, "nulls"),
-        _row(quality.duplicate_surplus(log), 1, "surplus_rows"),
-        _row(fused, 2, "bad_duration"),
-        _row(fused, 3, "good_gt_total"),
-        _row(padded, 4, "padded"),
-        _row(quality.orphan_machine_rows(log, machines), 5, "orphan_rows"),
-        _row(quality.orphan_product_rows(log, products), 6, "orphan_rows"),
+    parts = [
+        _counts(fused, [(0, "nulls"), (2, "bad_duration"), (3, "good_gt_total"), (4, "padded")]),
+        _counts(machines.agg(F.count_if(is_padded(F.col("machine_name"))).alias("n")), [(4, "n")]),
+        _counts(products.agg(F.count_if(is_padded(F.col("product_name"))).alias("n")), [(4, "n")]),
+        _counts(quality.duplicate_surplus(log), [(1, "surplus_rows")]),
+        _counts(quality.orphan_machine_rows(log, machines), [(5, "orphan_rows")]),
+        _counts(quality.orphan_product_rows(log, products), [(6, "orphan_rows")]),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        "check_name",
-        "description",
-        F.coalesce(F.col("error_count"), F.lit(0)).cast("bigint").alias("error_count"),
-        F.when(F.coalesce(F.col("error_count"), F.lit(0)) == 0, "OK").otherwise("ERROR").alias("status"),
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    per_check = rows.groupBy("_check").agg(F.sum("n").alias("n"))
+    names = F.array(*[F.lit(n) for n, _ in CHECKS])
+    descs = F.array(*[F.lit(d) for _, d in CHECKS])
+    idx = F.col("_check") + 1
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return per_check.select(
+        F.element_at(names, idx).alias("check_name"),
+        F.element_at(descs, idx).alias("description"),
+        n.alias("error_count"),
+        F.when(n == 0, "OK").otherwise("ERROR").alias("status"),
     )
 
 
 # --- reference SQL ------------------------------------------------------------
 
-from bakeline.functions.sql import padded as _padded, pk as _pk  # noqa: E402
 from bakeline.operators.quality import DUPLICATE_SURPLUS_SQL as _SURPLUS  # noqa: E402
 from bakeline.operators.quality import ORPHAN_MACHINE_ROWS_SQL as _OM, ORPHAN_PRODUCT_ROWS_SQL as _OP  # noqa: E402
 from bakeline.operators.quality import PADDED_CELL_COUNT_SQL as _PAD  # noqa: E402
