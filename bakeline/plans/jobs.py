@@ -9,6 +9,7 @@ return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bakeline.operators import cleaning, kpis, profiling, quality, rules, timeline
 from bakeline.plans import audit, scorecard
@@ -314,10 +315,19 @@ def load_row_counts(spark, data_dir):
 
 
 def quarantine_bad_extract_lines(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Parse fact lines once; write problem lines to a side table and load the rest."""
     lines = _lines(spark, data_dir)
     store = store or TableStore(spark)
-    store.replace(extracts.quarantine_bad_extract_lines(lines), "extract_quarantine", materialise=False)
-    store.replace(extracts.clean_extract_rows(lines), "state_log_clean_lines", materialise=False)
+    store.replace(extracts.checked_fact_lines(lines), "extract_lines_checked", materialise=False)
+    checked = store.read("extract_lines_checked")
+    store.replace(
+        checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
+        "extract_quarantine",
+        materialise=False,
+    )
+    store.replace(
+        checked.where(F.col("reason").isNull()).drop("reason", "line"), "state_log_clean_lines", materialise=False
+    )
     return store.read("extract_quarantine")
 
 
