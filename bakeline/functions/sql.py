@@ -1,6 +1,6 @@
-"""SQL spellings of the shared rules, for reference queries.
+"""SQL spellings of the shared rules, for oracle queries.
 
-The reference queries beside each operator restate its result in plain SQL
+The oracle queries beside each operator restate its result in plain SQL
 over the tables registered under their names (``state_log``, ``machines``,
 ``products``, ``target_speeds``, ``extract_lines``). They are written for an
 engine with ``trim(s, chars)``, ``FILTER`` clauses and ``list`` functions,

@@ -52,7 +52,7 @@ def quarantine_log_rows(log: DataFrame, machines: DataFrame, products: DataFrame
     return row_reasons(log, machines, products)
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- oracle SQL ------------------------------------------------------------
 
 from bakeline.functions.sql import nk as _nk  # noqa: E402
 

@@ -66,7 +66,7 @@ def attach_targets(log: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- oracle SQL ------------------------------------------------------------
 
 from bakeline.functions.sql import LOG_JOINED_TARGETS as _JOINED, nk as _nk, tr as _tr  # noqa: E402
 

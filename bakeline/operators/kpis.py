@@ -475,7 +475,7 @@ def longest_downtime_events(log: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-# --- reference SQL: row-level joins and groups, no partial aggregation ----------
+# --- oracle SQL: row-level joins and groups, no partial aggregation ----------
 
 from bakeline.functions.sql import (  # noqa: E402
     DOWN as _DOWN,

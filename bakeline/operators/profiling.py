@@ -156,7 +156,7 @@ def load_preview(log: DataFrame, n: int = 3) -> DataFrame:
     return log.limit(n)
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- oracle SQL ------------------------------------------------------------
 
 from bakeline.functions.sql import nk as _nk, tr as _tr  # noqa: E402
 from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR  # noqa: E402

@@ -224,7 +224,7 @@ def orphan_product_rows(log: DataFrame, products: DataFrame) -> DataFrame:
     return orphan_rows(log, "product", products, "product_name")
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- oracle SQL ------------------------------------------------------------
 
 from bakeline.functions.sql import nk as _nk, padded as _padded, pk as _pk  # noqa: E402
 

@@ -124,7 +124,7 @@ def product_pack_consistency(products: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for the row listings.
+# Oracle SQL for the row listings.
 _ANY_NULL_SQL = " OR ".join(f"{c} IS NULL" for c in LOG_COLUMNS)
 INCOMPLETE_ROWS_SQL = f"SELECT * FROM state_log WHERE {_ANY_NULL_SQL}"
 REVERSED_INTERVALS_SQL = "SELECT * FROM state_log WHERE end_date_time < start_date_time"

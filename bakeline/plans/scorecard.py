@@ -71,7 +71,7 @@ def quality_scorecard(log: DataFrame, machines: DataFrame, products: DataFrame)
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- oracle SQL ------------------------------------------------------------
 
 from bakeline.operators.quality import DUPLICATE_SURPLUS_SQL as _SURPLUS  # noqa: E402
 from bakeline.operators.quality import ORPHAN_MACHINE_ROWS_SQL as _OM, ORPHAN_PRODUCT_ROWS_SQL as _OP  # noqa: E402

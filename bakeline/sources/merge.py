@@ -51,7 +51,7 @@ def merge_target_extracts(targets: DataFrame, target_rows: DataFrame) -> DataFra
     )
 
 
-# --- reference SQL (file rows come from the loaded-file rows of the extracts) ---
+# --- oracle SQL (file rows come from the loaded-file rows of the extracts) ---
 
 from bakeline.functions.sql import nk as _nk  # noqa: E402
 

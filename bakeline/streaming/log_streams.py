@@ -243,7 +243,7 @@ def streaming_dedup_log(spark: SparkSession, source: str, folder: str, max_files
     return read_or_empty(spark, f"{folder}/distinct", schema)
 
 
-# --- reference SQL: each stream's final output equals these batch results -------
+# --- oracle SQL: each stream's final output equals these batch results -------
 
 from bakeline.functions.sql import DOWN as _DOWN, PLANNED as _PLANNED, STATE as _STATE  # noqa: E402
 from bakeline.functions.sql import nk as _nk, sum_if as _sum_if, tr as _tr  # noqa: E402

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference SQL result as multisets."""
+"""Comparing a Spark result with a oracle SQL result as multisets."""
 
 from __future__ import annotations
 

@@ -54,7 +54,7 @@ def test_aggregate_stream_survives_restart(spark, landed_log, name, start, read,
     _land(table, src, 10, rest + [late])
     q = start(log_streams.read_log_stream(spark, src, max_files_per_trigger=1), folder)
     q.awaitTermination()
-    # The reference runs over exactly the rows that landed, late repeats included.
+    # The oracle runs over exactly the rows that landed, late repeats included.
     con = duck(src)
     con.execute(f"CREATE OR REPLACE VIEW state_log AS SELECT * FROM read_parquet('{src}/*.parquet')")
     assert_same(read(spark, folder), con, sql)
