@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bakeline.functions.grouping import labelled_aggregate
 from bakeline.functions.states import CHANGEOVER_STATE, MAINTENANCE_STATE, is_downtime, state_of, sum_if
 from bakeline.operators.kpis import machine_daily_kpis
+from bakeline.sources.store import ensure_checkpoint_dir
 
 
 
@@ -39,7 +40,9 @@ def downtime_forecast(log: DataFrame, horizon: int = 7, window_days: int = 28) -
     overall mean). Forecasts are clipped at zero. ``fitted_days`` is the
     number of logged days in the window.
     """
-    daily = daily_downtime(log)
+    ensure_checkpoint_dir(log.sparkSession)
+    # One row per machine-day, used three times below: materialised once.
+    daily = daily_downtime(log).checkpoint()
     last = daily.groupBy("_machine_key").agg(F.max("day").alias("_last"))
     d = daily.join(last, daily["_machine_key"].eqNullSafe(last["_machine_key"]), "inner").drop(last["_machine_key"])
     x = F.datediff(F.col("day"), F.col("_last")).cast("double")
@@ -88,7 +91,10 @@ def performance_anomalies(log: DataFrame, targets: DataFrame, threshold: float =
     machine's days. A day is flagged when either score exceeds ``threshold``
     in absolute value. Scrap is ``100 * (1 - good / total)`` in percent.
     """
+    ensure_checkpoint_dir(log.sparkSession)
     days = machine_daily_kpis(log, targets).where(F.col("day").isNotNull())
+    # One row per machine-day, read three times below: materialised once.
+    days = days.checkpoint()
     days = days.withColumn(
         "scrap_pct",
         F.when(F.col("total_output") > 0, 100.0 * (1.0 - F.col("good_output") / F.col("total_output"))),

@@ -254,8 +254,9 @@ def machine_type_kpis(log: DataFrame, machines: DataFrame, targets: DataFrame) -
 def kpi_rollup(log: DataFrame, machines: DataFrame) -> DataFrame:
     """Measures by machine within type, by type, and overall, in one result.
 
-    The machine level is computed once from the log; the type and overall
-    levels are sums over that small result, so totals agree by construction.
+    The machine level is computed once from the log; a single ``rollup``
+    aggregate over that small result yields all three levels, so totals of a
+    level equal those of the level below by construction.
     """
     names = {"machine": "machine"}
     p = target_partials(log, None, names)
@@ -263,21 +264,16 @@ def kpi_rollup(log: DataFrame, machines: DataFrame) -> DataFrame:
     types = machine_types(machines)
     mm = m.join(types, m["_machine_key"] == types["_mt_key"], "left")
     sums = ["planned_min", "downtime_min", "total_output", "good_output"]
-    machine_level = mm.select(F.lit("machine").alias("level"), "machine_type", "machine", *sums)
-    type_level = mm.groupBy("machine_type").agg(*[F.sum(c).alias(c) for c in sums]).select(
-        F.lit("type").alias("level"), "machine_type", F.lit(None).cast("string").alias("machine"), *sums
-    )
-    all_level = mm.agg(*[F.sum(c).alias(c) for c in sums]).select(
-        F.lit("all").alias("level"),
-        F.lit(None).cast("string").alias("machine_type"),
-        F.lit(None).cast("string").alias("machine"),
-        *sums,
-    )
-    out = machine_level.unionByName(type_level).unionByName(all_level)
-    return out.select(
-        "level",
-        "machine_type",
-        "machine",
+    r = mm.rollup("machine_type", "_machine_key").agg(
+        F.grouping_id().alias("_gid"),
+        F.min("machine").alias("machine"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+    level = F.when(F.col("_gid") == 0, "machine").when(F.col("_gid") == 1, "type").otherwise("all")
+    return r.select(
+        level.alias("level"),
+        F.when(F.col("_gid") < 3, F.col("machine_type")).alias("machine_type"),
+        F.when(F.col("_gid") == 0, F.col("machine")).alias("machine"),
         "planned_min",
         "downtime_min",
         (F.col("planned_min") - F.col("downtime_min")).alias("run_min"),
