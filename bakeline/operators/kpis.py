@@ -411,7 +411,11 @@ def machine_state_minutes(log: DataFrame) -> DataFrame:
 
 
 def maintenance_stats(log: DataFrame) -> DataFrame:
-    """Maintenance events, mean repair minutes and mean run minutes between them."""
+    """Maintenance events, mean repair minutes and mean run minutes between them.
+
+    ``pm_min`` and ``run_min`` are plain sums over the matching rows: null for
+    a machine without such rows.
+    """
     from bakeline.functions.grouping import labelled_aggregate
 
     st = state_of("oee_category")
@@ -421,8 +425,8 @@ def maintenance_stats(log: DataFrame) -> DataFrame:
         {"machine": "machine"},
         [
             ("pm_events", F.count_if(st == MAINTENANCE_STATE), "sum"),
-            ("pm_min", sum_if(st == MAINTENANCE_STATE, d), "sum"),
-            ("run_min", sum_if(is_run(st), d), "sum"),
+            ("pm_min", F.sum(F.when(st == MAINTENANCE_STATE, d)), "sum"),
+            ("run_min", F.sum(F.when(is_run(st), d)), "sum"),
         ],
     )
     ev = F.col("pm_events")
@@ -624,8 +628,8 @@ MAINTENANCE_STATS_SQL = f"""
 WITH g AS (
   SELECT min({_tr('machine')}) AS machine,
          count(*) FILTER (WHERE {_STATE} = 'pm (maintenance)')::BIGINT AS pm_events,
-         {_sum_if(f"{_STATE} = 'pm (maintenance)'")} AS pm_min,
-         {_sum_if(_RUN)} AS run_min
+         sum(duration) FILTER (WHERE {_STATE} = 'pm (maintenance)') AS pm_min,
+         sum(duration) FILTER (WHERE {_RUN}) AS run_min
   FROM state_log GROUP BY {_nk('machine')})
 SELECT machine, pm_events, pm_min, pm_min / nullif(pm_events, 0) AS mean_pm_min,
        run_min, run_min / nullif(pm_events, 0) AS mean_run_between_pm

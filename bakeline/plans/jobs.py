@@ -21,8 +21,8 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in STAR_TABLES}
+def _star(spark: SparkSession, data_dir: str, declared: bool = True) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n, declared) for n in STAR_TABLES}
 
 
 # --- data quality ---------------------------------------------------------
@@ -35,10 +35,9 @@ def quality_scorecard(spark: SparkSession, data_dir: str, store: TableStore | No
 
 
 def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The stored table as stored, or None when it is missing or unreadable."""
     try:
-        df = read_table(spark, data_dir, name)
-        spark.read.parquet(table_path(data_dir, name)).schema
-        return df
+        return spark.read.parquet(table_path(data_dir, name))
     except Exception:
         return None
 
@@ -51,7 +50,7 @@ def data_quality_audit(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def null_profile(spark, data_dir):
-    return profiling.null_profile(_star(spark, data_dir))
+    return profiling.null_profile(_star(spark, data_dir, declared=False))
 
 
 def null_counts(spark, data_dir):
@@ -159,7 +158,7 @@ def observation_span(spark, data_dir):
 
 
 def column_profile(spark, data_dir):
-    return profiling.column_profile(_star(spark, data_dir))
+    return profiling.column_profile(_star(spark, data_dir, declared=False))
 
 
 def machine_time(spark, data_dir):

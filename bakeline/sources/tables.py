@@ -84,14 +84,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one stored table.
 
-    Declaring the schema skips footer-based inference on a large directory and
-    keeps the column types stable whatever files are present.
+    With ``declared`` the table is read with its declared schema, which skips
+    footer-based inference on a large directory and keeps column types
+    stable. Profiles pass ``declared=False`` to see the schema as stored.
     """
     reader = spark.read
-    if name in SCHEMAS:
+    if declared and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
