@@ -303,6 +303,29 @@ def machine_oee(log: DataFrame, targets: DataFrame) -> DataFrame:
     return out.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
 
 
+def machine_daily_oee(log: DataFrame, targets: DataFrame) -> DataFrame:
+    """Availability, performance on run time, quality and OEE per machine and day.
+
+    The composite of ``machine_oee`` at the grain a plant dashboard slices by;
+    a row counts wholly on the calendar day it starts (null start: null day).
+    """
+    names = {"machine": "machine"}
+    p = target_partials(log, targets, names, by={"day": F.to_date("start_date_time")})
+    m = _merge(p, names, ["day"], ["run_expected"])
+
+    def ratio(a: Column, b: Column) -> Column:
+        return F.when(b != 0, a.cast("double") / b.cast("double"))
+
+    out = m.select(
+        "machine",
+        "day",
+        ratio(F.col("run_only_min"), F.col("planned_min")).alias("availability"),
+        ratio(F.col("total_output"), F.col("run_expected")).alias("performance"),
+        ratio(F.col("good_output"), F.col("total_output")).alias("quality"),
+    )
+    return out.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
+
+
 def rolling_7day_performance(log: DataFrame, targets: DataFrame, days: int = 7) -> DataFrame:
     """Output and performance per machine over the trailing ``days`` days.
 
@@ -648,3 +671,15 @@ l AS (SELECT k, min(sp) AS machine FROM d GROUP BY k)
 SELECT l.machine, r.rank::INTEGER AS rank, r.state, r.start_date_time, r.duration
 FROM r JOIN l ON l.k IS NOT DISTINCT FROM r.k WHERE r.rank <= 3
 """
+MACHINE_DAILY_OEE_SQL = f"""
+WITH g AS (
+  SELECT min({_tr('machine')}) AS machine, start_date_time::DATE AS day,
+         {_sum_if(_PLANNED)} AS planned, {_sum_if(_RUN)} AS run,
+         sum(total_biscuits_made) AS total, sum(good_made_biscuits) AS good,
+         {_sum_if(_RUN, "duration * coalesce(tgt, 0) / 60.0")} AS run_expected
+  FROM ({_JOINED}) GROUP BY {_nk('machine')}, start_date_time::DATE)
+SELECT machine, day, run / nullif(planned, 0) AS availability, total / nullif(run_expected, 0) AS performance,
+       good::DOUBLE / nullif(total, 0)::DOUBLE AS quality,
+       (run / nullif(planned, 0)) * (total / nullif(run_expected, 0)) * (good::DOUBLE / nullif(total, 0)::DOUBLE) AS oee
+FROM g
+"""

@@ -227,6 +227,14 @@ def machine_oee(spark, data_dir):
     return kpis.machine_oee(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
+def machine_daily_oee(spark, data_dir):
+    return kpis.machine_daily_oee(*_t(spark, data_dir, "state_log", "target_speeds"))
+
+
+def breakdown_reliability(spark, data_dir):
+    return timeline.breakdown_reliability(*_t(spark, data_dir, "state_log"))
+
+
 def rolling_7day_performance(spark, data_dir):
     return kpis.rolling_7day_performance(*_t(spark, data_dir, "state_log", "target_speeds"))
 
