@@ -10,7 +10,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key
@@ -20,8 +20,14 @@ def _upsert(table: DataFrame, file_rows: DataFrame, keys: list[Column], cols: li
     key_names = [f"_k{i}" for i in range(len(keys))]
     t = table.select(*cols, *[k.alias(n) for k, n in zip(keys, key_names)])
     f = file_rows.select("file_name", "line_no", *cols, *[k.alias(n) for k, n in zip(keys, key_names)])
-    w = Window.partitionBy(*key_names).orderBy(F.col("file_name").desc(), F.col("line_no").desc())
-    newest = f.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    # Newest file row per key; an aggregate combines map-side, so a key
+    # restated in very many files never gathers in one task.
+    order = F.struct(F.col("file_name"), F.col("line_no"))
+    newest = (
+        f.groupBy(*key_names)
+        .agg(F.max_by(F.struct(*cols, F.col("file_name")), order).alias("_row"))
+        .select(*key_names, *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_row.file_name").alias("file_name"))
+    )
     fk = newest.select(*[F.col(n).alias(f"_f{n}") for n in key_names])
     cond = None
     for n in key_names:
