@@ -468,7 +468,7 @@ def longest_downtime_events(log: DataFrame, n: int = 3) -> DataFrame:
 
     Ranking runs in two steps so no machine's rows meet in one task: first
     the top ``n`` per machine and start day, then the top ``n`` per machine
-    over those few candidates.
+    over those few candidates (at most ``n`` per day).
     """
     st = state_of("oee_category")
     down = log.where(is_downtime(st) & F.col("duration").isNotNull()).select(
@@ -483,9 +483,16 @@ def longest_downtime_events(log: DataFrame, n: int = 3) -> DataFrame:
         F.col("start_date_time").asc_nulls_last(),
         F.col("state").asc_nulls_last(),
     ]
+    # Copies collapse map-side and come back as at most n rows each, so a
+    # group of copies cannot crowd one window partition.
+    copies = down.groupBy("_mk", "state", "start_date_time", "duration").agg(F.count(F.lit(1)).alias("_c"))
+    expanded = copies.select(
+        "_mk", "state", "start_date_time", "duration",
+        F.explode(F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)).cast("int"))).alias("_copy"),
+    )
     day = F.to_date("start_date_time")
     w1 = Window.partitionBy("_mk", day).orderBy(*order)
-    cand = down.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n)
+    cand = expanded.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n)
     w2 = Window.partitionBy("_mk").orderBy(*order)
     top = cand.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= n)
     labels = (
