@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bakeline.functions.keys import norm_key
 from bakeline.operators import rules
 from bakeline.sources.tables import LOG_COLUMNS
+from bakeline.functions.sql import nk as _nk
 
 
 def _keys(dim: DataFrame, col: str, alias: str) -> DataFrame:
@@ -54,7 +55,6 @@ def quarantine_log_rows(log: DataFrame, machines: DataFrame, products: DataFrame
 
 # --- oracle SQL ------------------------------------------------------------
 
-from bakeline.functions.sql import nk as _nk  # noqa: E402
 
 _REASONS_SQL = f"""
     list_sort(list_filter([

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key, trim_spaces
 from bakeline.sources.tables import LOG_COLUMNS
+from bakeline.functions.sql import LOG_JOINED_TARGETS as _JOINED, nk as _nk, tr as _tr
 
 
 def machine_product_key(machine: str | Column, product: str | Column) -> Column:
@@ -68,8 +69,6 @@ def attach_targets(log: DataFrame, targets: DataFrame) -> DataFrame:
 
 # --- oracle SQL ------------------------------------------------------------
 
-from bakeline.functions.sql import LOG_JOINED_TARGETS as _JOINED, nk as _nk, tr as _tr  # noqa: E402
-
 
 def _key_sql(m: str, p: str) -> str:
     return f"length({_nk(m)})::VARCHAR || ':' || {_nk(m)} || '|' || {_nk(p)}"

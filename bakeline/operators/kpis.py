@@ -29,6 +29,16 @@ from bakeline.functions.states import (
     state_of,
     sum_if,
 )
+from bakeline.functions.sql import (
+    DOWN as _DOWN,
+    LOG_JOINED_TARGETS as _JOINED,
+    PLANNED as _PLANNED,
+    RUN as _RUN,
+    STATE as _STATE,
+    nk as _nk,
+    sum_if as _sum_if,
+    tr as _tr,
+)
 
 _SUMMED = ("log_rows", "planned_min", "downtime_min", "run_only_min", "total_output", "good_output")
 
@@ -507,16 +517,6 @@ def longest_downtime_events(log: DataFrame, n: int = 3) -> DataFrame:
 
 # --- oracle SQL: row-level joins and groups, no partial aggregation ----------
 
-from bakeline.functions.sql import (  # noqa: E402
-    DOWN as _DOWN,
-    LOG_JOINED_TARGETS as _JOINED,
-    PLANNED as _PLANNED,
-    RUN as _RUN,
-    STATE as _STATE,
-    nk as _nk,
-    sum_if as _sum_if,
-    tr as _tr,
-)
 
 _EXPECTED_SQL = _sum_if(_PLANNED, "duration * coalesce(tgt, 0) / 60.0")
 _PERF_SQL = f"CASE WHEN {_EXPECTED_SQL} > 0 THEN sum(total_biscuits_made) / {_EXPECTED_SQL} ELSE 0 END"

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bakeline.functions.grouping import labelled_aggregate
+from bakeline.functions.sql import nk as _nk, tr as _tr
+from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR
 
 
 def observation_span(log: DataFrame) -> DataFrame:
@@ -158,8 +160,6 @@ def load_preview(log: DataFrame, n: int = 3) -> DataFrame:
 
 # --- oracle SQL ------------------------------------------------------------
 
-from bakeline.functions.sql import nk as _nk, tr as _tr  # noqa: E402
-from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR  # noqa: E402
 
 OBSERVATION_SPAN_SQL = """
 SELECT count(*)::BIGINT AS row_count, min(start_date_time) AS first_start, max(end_date_time) AS last_end,

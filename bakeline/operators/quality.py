@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from bakeline.functions.keys import is_padded, norm_key, pad_key
 from bakeline.sources.tables import LOG_COLUMNS
+from bakeline.functions.sql import nk as _nk, padded as _padded, pk as _pk
 
 
 def _pad_normalised(df: DataFrame, cols=LOG_COLUMNS) -> list[Column]:
@@ -226,7 +227,6 @@ def orphan_product_rows(log: DataFrame, products: DataFrame) -> DataFrame:
 
 # --- oracle SQL ------------------------------------------------------------
 
-from bakeline.functions.sql import nk as _nk, padded as _padded, pk as _pk  # noqa: E402
 
 _DUP_GROUPS_SQL = f"""
 SELECT {_pk('machine')} AS machine, start_date_time, end_date_time, duration,

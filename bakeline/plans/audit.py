@@ -20,6 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bakeline.operators import profiling, quality, rules
+from bakeline.operators.quality import (
+    DUPLICATE_GROUP_COUNT_SQL as _DGC,
+    DUPLICATE_MACHINE_KEYS_SQL as _DMK,
+    DUPLICATE_PRODUCT_KEYS_SQL as _DPK,
+    ORPHAN_MACHINES_SQL as _OM,
+    ORPHAN_PRODUCTS_SQL as _OP,
+    PADDED_VALUES_SQL as _PV,
+)
+from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR
 
 AUDIT_COLUMNS = ("section", "table_name", "column_name", "finding", "value", "count")
 
@@ -176,16 +185,6 @@ def data_quality_audit(tables: dict[str, DataFrame | None]) -> DataFrame:
 
 # --- oracle SQL ----------------------------------------------------------------
 
-from bakeline.operators.quality import (  # noqa: E402
-    DUPLICATE_GROUP_COUNT_SQL as _DGC,
-    DUPLICATE_MACHINE_KEYS_SQL as _DMK,
-    DUPLICATE_PRODUCT_KEYS_SQL as _DPK,
-    ORPHAN_MACHINES_SQL as _OM,
-    ORPHAN_PRODUCTS_SQL as _OP,
-    PADDED_VALUES_SQL as _PV,
-)
-from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR  # noqa: E402
-
 
 def _nulls_sql(t: str) -> str:
     cols = [f.name for f in _SCHEMAS[t].fields]

@@ -11,10 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakeline.operators import cleaning, kpis, profiling, quality, rules, timeline
-from bakeline.plans import audit, scorecard
+from bakeline.operators import (
+    analytics,
+    approx,
+    checks,
+    cleaning,
+    kpis,
+    profiling,
+    quality,
+    rules,
+    suggest,
+    timeline,
+)
+from bakeline.plans import audit, refresh, scorecard
+from bakeline.sources import extracts, merge
 from bakeline.sources.store import TableStore
-from bakeline.sources.tables import STAR_TABLES, read_table, table_path
+from bakeline.sources.tables import LOG_COLUMNS, STAR_TABLES, read_table, table_path
+from bakeline.streaming import extract_stream, log_streams
+from bakeline.streaming.sinks import stream_folder
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -287,9 +301,6 @@ def daily_state_minutes(spark, data_dir):
 
 # --- extracts -------------------------------------------------------------------
 
-from bakeline.plans import refresh  # noqa: E402
-from bakeline.sources import extracts, merge  # noqa: E402
-
 
 def _lines(spark, data_dir):
     return read_table(spark, data_dir, "extract_lines")
@@ -364,11 +375,6 @@ def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore |
 
 # --- row quarantine ---------------------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from bakeline.operators import checks  # noqa: E402
-from bakeline.sources.tables import LOG_COLUMNS  # noqa: E402
-
 
 def quarantine_log_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write clean rows and quarantined rows (with reasons) to two tables."""
@@ -385,9 +391,6 @@ def quarantine_log_rows(spark: SparkSession, data_dir: str, store: TableStore |
 
 # --- streams ------------------------------------------------------------------------
 
-from bakeline.streaming import extract_stream, log_streams  # noqa: E402
-from bakeline.streaming.sinks import stream_folder  # noqa: E402
-
 
 def _log_source(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/state_log.parquet*"
@@ -426,8 +429,6 @@ def incremental_extract_load(spark, data_dir):
 
 # --- approximate and analytical reports ----------------------------------------------
 
-from bakeline.operators import analytics, approx, suggest  # noqa: E402
-
 
 def approx_duration_quantiles(spark, data_dir):
     return approx.approx_duration_quantiles(*_t(spark, data_dir, "state_log"))

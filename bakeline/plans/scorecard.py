@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from bakeline.functions.keys import is_padded
 from bakeline.operators import quality, rules
+from bakeline.operators.quality import DUPLICATE_SURPLUS_SQL as _SURPLUS
+from bakeline.operators.quality import ORPHAN_MACHINE_ROWS_SQL as _OM, ORPHAN_PRODUCT_ROWS_SQL as _OP
+from bakeline.operators.quality import PADDED_CELL_COUNT_SQL as _PAD
+from bakeline.sources.tables import LOG_COLUMNS as _COLS
 
 # Check names and descriptions, in report order.
 CHECKS = (
@@ -73,10 +77,6 @@ def quality_scorecard(log: DataFrame, machines: DataFrame, products: DataFrame)
 
 # --- oracle SQL ------------------------------------------------------------
 
-from bakeline.operators.quality import DUPLICATE_SURPLUS_SQL as _SURPLUS  # noqa: E402
-from bakeline.operators.quality import ORPHAN_MACHINE_ROWS_SQL as _OM, ORPHAN_PRODUCT_ROWS_SQL as _OP  # noqa: E402
-from bakeline.operators.quality import PADDED_CELL_COUNT_SQL as _PAD  # noqa: E402
-from bakeline.sources.tables import LOG_COLUMNS as _COLS  # noqa: E402
 
 _COUNTS_SQL = (
     f"(SELECT count(*) FROM state_log WHERE {' OR '.join(c + ' IS NULL' for c in _COLS)})",

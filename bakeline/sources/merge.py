@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key
+from bakeline.functions.sql import nk as _nk
 
 
 def _upsert(table: DataFrame, file_rows: DataFrame, keys: list[Column], cols: list[str]) -> DataFrame:
@@ -59,8 +60,6 @@ def merge_target_extracts(targets: DataFrame, target_rows: DataFrame) -> DataFra
 
 # --- oracle SQL (file rows come from the loaded-file rows of the extracts) ---
 
-from bakeline.functions.sql import nk as _nk  # noqa: E402
-
 
 def upsert_sql(table: str, file_rows_sql: str, keys: list[str], cols: list[str]) -> str:
     """SQL of the upsert: ``file_rows_sql`` yields file_name, line_no and ``cols``."""

@@ -25,6 +25,10 @@ from bakeline.streaming.sinks import (
     read_or_empty,
     run_until_caught_up,
 )
+from bakeline.functions.sql import DOWN as _DOWN, PLANNED as _PLANNED, STATE as _STATE
+from bakeline.functions.sql import nk as _nk, sum_if as _sum_if, tr as _tr
+from bakeline.operators.checks import ROW_CHECKS_SQL as _ROW_CHECKS
+from bakeline.operators.quality import DEDUP_LOG_SQL as _DEDUP
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -245,10 +249,6 @@ def streaming_dedup_log(spark: SparkSession, source: str, folder: str, max_files
 
 # --- oracle SQL: each stream's final output equals these batch results -------
 
-from bakeline.functions.sql import DOWN as _DOWN, PLANNED as _PLANNED, STATE as _STATE  # noqa: E402
-from bakeline.functions.sql import nk as _nk, sum_if as _sum_if, tr as _tr  # noqa: E402
-from bakeline.operators.checks import ROW_CHECKS_SQL as _ROW_CHECKS  # noqa: E402
-from bakeline.operators.quality import DEDUP_LOG_SQL as _DEDUP  # noqa: E402
 
 STREAMING_KPI_TOTALS_SQL = f"""
 SELECT min({_tr('machine')}) AS machine, count(*)::BIGINT AS log_rows,
