@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bakeline.operators import kpis
 from bakeline.plans.scorecard import quality_scorecard
 from bakeline.sources import extracts
+from bakeline.sources.csv_files import read_extract_files
 from bakeline.sources.store import TableStore
 from bakeline.sources.tables import LOG_COLUMNS, SCHEMAS
 
@@ -70,3 +71,13 @@ def nightly_oee_refresh(lines: DataFrame, store: TableStore) -> DataFrame:
     return spark.createDataFrame(
         [(k, int(v)) for k, v in counts.items()], "output_name string, row_count bigint"
     )
+
+
+def load_extract_files(spark, paths: str | list[str], store: TableStore) -> dict[str, int]:
+    """Load CSV extract files from disk (files, folders or globs) into the store."""
+    return load_extracts(read_extract_files(spark, paths), store)
+
+
+def nightly_refresh_from_files(spark, paths: str | list[str], store: TableStore) -> DataFrame:
+    """The nightly batch over CSV extract files on disk."""
+    return nightly_oee_refresh(read_extract_files(spark, paths), store)
