@@ -22,6 +22,7 @@ def pk(c: str) -> str:
 
 
 def tr(c: str) -> str:
+    """Spaces trimmed on both sides, case kept."""
     return f"trim({c}, ' ')"
 
 
@@ -32,10 +33,12 @@ RUN = f"({PLANNED} AND NOT {DOWN})"
 
 
 def sum_if(pred: str, value: str = "duration") -> str:
+    """Sum of ``value`` over rows matching ``pred``; others add 0."""
     return f"sum(CASE WHEN {pred} THEN {value} ELSE 0 END)"
 
 
 def padded(c: str) -> str:
+    """Begins or ends with a space."""
     return f"({c} LIKE ' %' OR {c} LIKE '% ')"
 
 

@@ -68,10 +68,12 @@ def duplicate_keys(dim: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_machine_keys(machines: DataFrame) -> DataFrame:
+    """Machine names held by several dimension rows."""
     return duplicate_keys(machines, "machine_name")
 
 
 def duplicate_product_keys(products: DataFrame) -> DataFrame:
+    """Product names held by several dimension rows."""
     return duplicate_keys(products, "product_name")
 
 
@@ -196,10 +198,12 @@ def orphan_keys(log: DataFrame, log_col: str, dim: DataFrame, dim_col: str, out:
 
 
 def orphan_machines(log: DataFrame, machines: DataFrame) -> DataFrame:
+    """Normalised log machine names absent from the machine dimension."""
     return orphan_keys(log, "machine", machines, "machine_name", "machine")
 
 
 def orphan_products(log: DataFrame, products: DataFrame) -> DataFrame:
+    """Normalised log product names absent from the product dimension."""
     return orphan_keys(log, "product", products, "product_name", "product")
 
 
@@ -218,10 +222,12 @@ def orphan_rows(log: DataFrame, log_col: str, dim: DataFrame, dim_col: str) -> D
 
 
 def orphan_machine_rows(log: DataFrame, machines: DataFrame) -> DataFrame:
+    """Count of log rows whose machine has no dimension row."""
     return orphan_rows(log, "machine", machines, "machine_name")
 
 
 def orphan_product_rows(log: DataFrame, products: DataFrame) -> DataFrame:
+    """Count of log rows whose product has no dimension row."""
     return orphan_rows(log, "product", products, "product_name")
 
 

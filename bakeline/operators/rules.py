@@ -23,6 +23,7 @@ def any_null(cols=LOG_COLUMNS) -> Column:
 
 
 def end_before_start() -> Column:
+    """Ends before it starts."""
     return F.col("end_date_time") < F.col("start_date_time")
 
 
@@ -32,14 +33,17 @@ def invalid_time() -> Column:
 
 
 def nonpositive_duration() -> Column:
+    """Duration of zero or less."""
     return F.col("duration") <= 0
 
 
 def good_exceeds_total() -> Column:
+    """More good units than units made."""
     return F.col("good_made_biscuits") > F.col("total_biscuits_made")
 
 
 def negative_output() -> Column:
+    """A negative total or good count."""
     return (F.col("total_biscuits_made") < 0) | (F.col("good_made_biscuits") < 0)
 
 

@@ -42,6 +42,7 @@ def _star(spark: SparkSession, data_dir: str, declared: bool = True) -> dict[str
 # --- data quality ---------------------------------------------------------
 
 def quality_scorecard(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Seven OK/ERROR data checks over the log and name dimensions; writes the scorecard table."""
     log, machines, products = _t(spark, data_dir, "state_log", "machines", "products")
     store = store or TableStore(spark)
     store.replace(scorecard.quality_scorecard(log, machines, products), "quality_scorecard", materialise=False)
@@ -57,6 +58,7 @@ def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every finding of the audit (nulls, duplicates, logic, padding, orphans) as one table; writes it."""
     tables = {n: _optional(spark, data_dir, n) for n in STAR_TABLES}
     store = store or TableStore(spark)
     store.replace(audit.data_quality_audit(tables), "data_quality_audit", materialise=False)
@@ -64,102 +66,127 @@ def data_quality_audit(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def null_profile(spark, data_dir):
+    """Null cells per column of each star table, as stored, with a status per column."""
     return profiling.null_profile(_star(spark, data_dir, declared=False))
 
 
 def null_counts(spark, data_dir):
+    """One row with the null count of each log column."""
     return profiling.null_counts(*_t(spark, data_dir, "state_log"))
 
 
 def incomplete_rows(spark, data_dir):
+    """Log rows missing at least one value."""
     return rules.incomplete_rows(*_t(spark, data_dir, "state_log"))
 
 
 def reversed_intervals(spark, data_dir):
+    """Log rows that end before they start."""
     return rules.reversed_intervals(*_t(spark, data_dir, "state_log"))
 
 
 def invalid_time_rows(spark, data_dir):
+    """Log rows ending before they start or with a negative duration."""
     return rules.invalid_time_rows(*_t(spark, data_dir, "state_log"))
 
 
 def nonpositive_durations(spark, data_dir):
+    """Log rows with a zero or negative duration."""
     return rules.nonpositive_durations(*_t(spark, data_dir, "state_log"))
 
 
 def good_exceeds_total(spark, data_dir):
+    """Log rows with more good units than units made."""
     return rules.good_exceeds_total_rows(*_t(spark, data_dir, "state_log"))
 
 
 def negative_output(spark, data_dir):
+    """Log rows with a negative unit count."""
     return rules.negative_output_rows(*_t(spark, data_dir, "state_log"))
 
 
 def duration_mismatch_rows(spark, data_dir):
+    """Log rows whose recorded duration disagrees with their times by over a minute."""
     return rules.duration_mismatch_rows(*_t(spark, data_dir, "state_log"))
 
 
 def product_pack_consistency(spark, data_dir):
+    """Products whose pallet arithmetic fails or has gaps."""
     return rules.product_pack_consistency(*_t(spark, data_dir, "products"))
 
 
 def padded_values(spark, data_dir):
+    """Distinct machine and product names with a leading or trailing space, per table and column."""
     return quality.padded_values(_star(spark, data_dir))
 
 
 def padded_pairs(spark, data_dir):
+    """Distinct machine-product pairs of the log where either name is padded."""
     return quality.padded_pairs(*_t(spark, data_dir, "state_log"))
 
 
 def padded_cell_count(spark, data_dir):
+    """Number of padded name cells across the log and the name dimensions."""
     return quality.padded_cell_count(_star(spark, data_dir))
 
 
 def orphan_machines(spark, data_dir):
+    """Normalised log machine names missing from the machine dimension, with row counts."""
     return quality.orphan_machines(*_t(spark, data_dir, "state_log", "machines"))
 
 
 def orphan_products(spark, data_dir):
+    """Normalised log product names missing from the product dimension, with row counts."""
     return quality.orphan_products(*_t(spark, data_dir, "state_log", "products"))
 
 
 def orphan_machine_rows(spark, data_dir):
+    """Log rows whose machine has no dimension row when trailing spaces and case are ignored."""
     return quality.orphan_machine_rows(*_t(spark, data_dir, "state_log", "machines"))
 
 
 def orphan_product_rows(spark, data_dir):
+    """Log rows whose product has no dimension row when trailing spaces and case are ignored."""
     return quality.orphan_product_rows(*_t(spark, data_dir, "state_log", "products"))
 
 
 def duplicate_rows(spark, data_dir):
+    """Groups of complete-duplicate log rows with their sizes."""
     return quality.duplicate_rows(*_t(spark, data_dir, "state_log"))
 
 
 def duplicate_group_count(spark, data_dir):
+    """Number of complete-duplicate groups in the log."""
     return quality.duplicate_group_count(*_t(spark, data_dir, "state_log"))
 
 
 def duplicate_surplus(spark, data_dir):
+    """Copies beyond the first over all complete-duplicate groups."""
     return quality.duplicate_surplus(*_t(spark, data_dir, "state_log"))
 
 
 def duplicate_machine_keys(spark, data_dir):
+    """Machine names listed more than once in the machine dimension."""
     return quality.duplicate_machine_keys(*_t(spark, data_dir, "machines"))
 
 
 def duplicate_product_keys(spark, data_dir):
+    """Product names listed more than once in the product dimension."""
     return quality.duplicate_product_keys(*_t(spark, data_dir, "products"))
 
 
 def duplicate_target_keys(spark, data_dir):
+    """Machine-product pairs with several target speed rows."""
     return quality.duplicate_target_keys(*_t(spark, data_dir, "target_speeds"))
 
 
 def spelling_variants(spark, data_dir):
+    """Product names spelt several ways that differ only in case or spaces."""
     return quality.spelling_variants(*_t(spark, data_dir, "products"))
 
 
 def dedup_log(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The log without exact repeats; writes the de-duplicated table."""
     store = store or TableStore(spark)
     store.replace(quality.dedup_log(*_t(spark, data_dir, "state_log")), "state_log_dedup", materialise=False)
     return store.read("state_log_dedup")
@@ -168,134 +195,166 @@ def dedup_log(spark: SparkSession, data_dir: str, store: TableStore | None = Non
 # --- profiling --------------------------------------------------------------
 
 def observation_span(spark, data_dir):
+    """Rows, first start, last end and calendar days covered by the log."""
     return profiling.observation_span(*_t(spark, data_dir, "state_log"))
 
 
 def column_profile(spark, data_dir):
+    """Position, type and longest text value of every column of the star tables."""
     return profiling.column_profile(_star(spark, data_dir, declared=False))
 
 
 def machine_time(spark, data_dir):
+    """Rows, minutes and hours logged per machine over all states."""
     return profiling.machine_time(*_t(spark, data_dir, "state_log"))
 
 
 def product_quality(spark, data_dir):
+    """Units made, good and scrapped, and quality rate per product."""
     return profiling.product_quality(*_t(spark, data_dir, "state_log"))
 
 
 def monthly_product_quality(spark, data_dir):
+    """Quality rate per product and calendar month."""
     return profiling.monthly_product_quality(*_t(spark, data_dir, "state_log"))
 
 
 def load_preview(spark, data_dir):
+    """Three stored log rows for a quick look."""
     return profiling.load_preview(*_t(spark, data_dir, "state_log"))
 
 
 # --- cleaned views and production measures ----------------------------------
 
 def clean_log(spark, data_dir):
+    """The cleaned log: trimmed names and labels plus the machine-product key."""
     return cleaning.clean_log(*_t(spark, data_dir, "state_log"))
 
 
 def clean_targets(spark, data_dir):
+    """The cleaned target speeds with the same machine-product key."""
     return cleaning.clean_targets(*_t(spark, data_dir, "target_speeds"))
 
 
 def attach_targets(spark, data_dir):
+    """Each cleaned log row with the rated speed of its machine and product."""
     return cleaning.attach_targets(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def kpi_summary(spark, data_dir):
+    """Planned, down and run minutes, units made and good units over the whole log."""
     return kpis.kpi_summary(*_t(spark, data_dir, "state_log"))
 
 
 def machine_performance(spark, data_dir):
+    """Per machine: planned and down minutes, output, expected output and performance."""
     return kpis.machine_performance(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def downtime_by_cause(spark, data_dir):
+    """Changeover and maintenance minutes, downtime hours and cause shares."""
     return kpis.downtime_by_cause(*_t(spark, data_dir, "state_log"))
 
 
 def category_breakdown(spark, data_dir):
+    """Rows, minutes and output per machine state."""
     return kpis.category_breakdown(*_t(spark, data_dir, "state_log"))
 
 
 def machine_daily_kpis(spark, data_dir):
+    """Production measures and performance per machine and start day."""
     return kpis.machine_daily_kpis(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def machine_product_performance(spark, data_dir):
+    """Performance per machine and product, flagging pairs without a target."""
     return kpis.machine_product_performance(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def machine_type_kpis(spark, data_dir):
+    """Production measures and performance per machine type."""
     return kpis.machine_type_kpis(*_t(spark, data_dir, "state_log", "machines", "target_speeds"))
 
 
 def kpi_rollup(spark, data_dir):
+    """Production measures by machine within type, by type and overall."""
     return kpis.kpi_rollup(*_t(spark, data_dir, "state_log", "machines"))
 
 
 def machine_oee(spark, data_dir):
+    """Availability, performance, quality and OEE per machine."""
     return kpis.machine_oee(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def machine_daily_oee(spark, data_dir):
+    """Availability, performance, quality and OEE per machine and start day."""
     return kpis.machine_daily_oee(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def breakdown_reliability(spark, data_dir):
+    """Breakdown events, MTBF and MTTR per machine."""
     return timeline.breakdown_reliability(*_t(spark, data_dir, "state_log"))
 
 
 def rolling_7day_performance(spark, data_dir):
+    """Output and performance per machine over the trailing seven days."""
     return kpis.rolling_7day_performance(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def target_coverage_gaps(spark, data_dir):
+    """Machine-product pairs run in planned states without any target speed."""
     return kpis.target_coverage_gaps(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def output_in_stopped_states(spark, data_dir):
+    """Output booked while machines were down or had no order."""
     return kpis.output_in_stopped_states(*_t(spark, data_dir, "state_log"))
 
 
 def top_downtime_machines(spark, data_dir):
+    """The ten machines with the most changeover and maintenance minutes."""
     return kpis.top_downtime_machines(*_t(spark, data_dir, "state_log"))
 
 
 def machine_state_minutes(spark, data_dir):
+    """Minutes per machine and state with each state's share."""
     return kpis.machine_state_minutes(*_t(spark, data_dir, "state_log"))
 
 
 def maintenance_stats(spark, data_dir):
+    """Maintenance events, mean repair minutes and run minutes between them per machine."""
     return kpis.maintenance_stats(*_t(spark, data_dir, "state_log"))
 
 
 def longest_downtime_events(spark, data_dir):
+    """The three longest changeover or maintenance intervals per machine."""
     return kpis.longest_downtime_events(*_t(spark, data_dir, "state_log"))
 
 
 # --- timelines ---------------------------------------------------------------
 
 def timeline_gaps_overlaps(spark, data_dir):
+    """Gaps and overlaps between consecutive intervals of each machine."""
     return timeline.timeline_gaps_overlaps(*_t(spark, data_dir, "state_log"))
 
 
 def changeover_transitions(spark, data_dir):
+    """From-to counts of product changes between consecutive rows of each machine."""
     return timeline.changeover_transitions(*_t(spark, data_dir, "state_log"))
 
 
 def state_runs(spark, data_dir):
+    """Runs of consecutive rows with equal states per machine."""
     return timeline.state_runs(*_t(spark, data_dir, "state_log"))
 
 
 def hourly_machine_utilization(spark, data_dir):
+    """Run, down and unplanned minutes per machine and clock hour."""
     return timeline.hourly_machine_utilization(*_t(spark, data_dir, "state_log"))
 
 
 def daily_state_minutes(spark, data_dir):
+    """Minutes per calendar day and state, intervals split at midnight."""
     return timeline.daily_state_minutes(*_t(spark, data_dir, "state_log"))
 
 
@@ -307,28 +366,34 @@ def _lines(spark, data_dir):
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load all landed extracts into the star tables; returns the loaded fact rows."""
     store = store or TableStore(spark)
     refresh.load_extracts(_lines(spark, data_dir), store)
     return store.read("state_log")
 
 
 def extract_load_status(spark, data_dir):
+    """Per extract file: target table, loaded or failed, rows and error."""
     return extracts.extract_load_status(_lines(spark, data_dir))
 
 
 def parse_extract_timestamps(spark, data_dir):
+    """Raw and parsed start and end times of every well-formed fact line."""
     return extracts.parse_extract_timestamps(_lines(spark, data_dir))
 
 
 def normalize_extract_headers(spark, data_dir):
+    """Each extract file's header fields as loaded."""
     return extracts.normalize_extract_headers(_lines(spark, data_dir))
 
 
 def late_extract_rows(spark, data_dir):
+    """Per fact file: lines, parsed starts and lines starting before the file's week."""
     return extracts.late_extract_rows(_lines(spark, data_dir))
 
 
 def load_row_counts(spark, data_dir):
+    """Rows each star table receives from the extract load."""
     return extracts.load_row_counts(extracts.extract_load_status(_lines(spark, data_dir)))
 
 
@@ -350,6 +415,7 @@ def quarantine_bad_extract_lines(spark: SparkSession, data_dir: str, store: Tabl
 
 
 def merge_machine_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The machine dimension upserted from loaded machine files; writes it."""
     lines = _lines(spark, data_dir)
     store = store or TableStore(spark)
     merged = merge.merge_machine_extracts(
@@ -360,6 +426,7 @@ def merge_machine_extracts(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def merge_target_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Target speeds upserted from loaded target files; writes them."""
     lines = _lines(spark, data_dir)
     store = store or TableStore(spark)
     merged = merge.merge_target_extracts(
@@ -370,6 +437,7 @@ def merge_target_extracts(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load, audit and report in one run; returns rows written per table."""
     return refresh.nightly_oee_refresh(_lines(spark, data_dir), store or TableStore(spark))
 
 
@@ -397,32 +465,38 @@ def _log_source(data_dir: str) -> str:
 
 
 def streaming_kpi_totals(spark, data_dir):
+    """Running production totals per machine from the log read as a stream."""
     src = _log_source(data_dir)
     return log_streams.streaming_kpi_totals(spark, src, stream_folder(spark, "kpi_totals", src))
 
 
 def streaming_hourly_output(spark, data_dir):
+    """Hourly output per machine by event time from the log stream."""
     src = _log_source(data_dir)
     return log_streams.streaming_hourly_output(spark, src, stream_folder(spark, "hourly_output", src))
 
 
 def streaming_current_state(spark, data_dir):
+    """Each machine's latest state and product from the log stream."""
     src = _log_source(data_dir)
     return log_streams.streaming_current_state(spark, src, stream_folder(spark, "current_state", src))
 
 
 def streaming_row_checks(spark, data_dir):
+    """Rule-breaking rows of the log stream appended to a quarantine table."""
     src = _log_source(data_dir)
     machines, products = _t(spark, data_dir, "machines", "products")
     return log_streams.streaming_row_checks(spark, src, machines, products, stream_folder(spark, "row_checks", src))
 
 
 def streaming_dedup_log(spark, data_dir):
+    """Each distinct row of the log stream emitted once."""
     src = _log_source(data_dir)
     return log_streams.streaming_dedup_log(spark, src, stream_folder(spark, "dedup_log", src))
 
 
 def incremental_extract_load(spark, data_dir):
+    """Extract files loaded once each as they land, across restarts."""
     src = f"{data_dir.rstrip('/')}/extract_lines.parquet*"
     return extract_stream.incremental_extract_load(spark, src, stream_folder(spark, "extract_load", src))
 
@@ -431,28 +505,35 @@ def incremental_extract_load(spark, data_dir):
 
 
 def approx_duration_quantiles(spark, data_dir):
+    """Approximate duration median, p90 and p99 per state."""
     return approx.approx_duration_quantiles(*_t(spark, data_dir, "state_log"))
 
 
 def approx_distinct_products(spark, data_dir):
+    """Estimated distinct products per machine, from mergeable sketches."""
     return approx.approx_distinct_products(*_t(spark, data_dir, "state_log"))
 
 
 def approx_heavy_pairs(spark, data_dir):
+    """Machine-product pairs holding more than 0.1% of the log rows."""
     return approx.approx_heavy_pairs(*_t(spark, data_dir, "state_log"))
 
 
 def orphan_name_suggestions(spark, data_dir):
+    """Closest dimension name for each orphan machine name, by edit distance."""
     return suggest.orphan_name_suggestions(*_t(spark, data_dir, "state_log", "machines"))
 
 
 def downtime_forecast(spark, data_dir):
+    """Seven-day downtime forecast per machine from trend and weekday pattern."""
     return analytics.downtime_forecast(*_t(spark, data_dir, "state_log"))
 
 
 def performance_anomalies(spark, data_dir):
+    """Machine-days whose performance or scrap departs from the machine's norm."""
     return analytics.performance_anomalies(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
 def machine_loss_clusters(spark, data_dir):
+    """Machines grouped by loss profile with k-means."""
     return analytics.machine_loss_clusters(*_t(spark, data_dir, "state_log"))

@@ -27,7 +27,7 @@ STATUS_TABLE = "extract_load_status"
 def load_extracts(lines: DataFrame, store: TableStore) -> dict[str, int]:
     """Load all landed extracts into the store; return rows per written table."""
     store.create_namespace()
-    store.replace(extracts.extract_load_status(lines), STATUS_TABLE)
+    store.replace(extracts.extract_load_status(lines), STATUS_TABLE, materialise=False)
     status = store.read(STATUS_TABLE)
     fed = {
         r["target_table"]

@@ -22,6 +22,7 @@ STATUS_SCHEMA = "file_name string, target_table string, status string, rows_load
 
 
 def read_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed extract lines as a stream of Parquet files."""
     reader = spark.readStream.schema(EXTRACT_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -59,6 +60,7 @@ def batch_loader(folder: str):
 
 
 def start_incremental_load(lines: DataFrame, folder: str, trigger: dict | None = None):
+    """Start the incremental load; its checkpoint and tables live in ``folder``."""
     return (
         lines.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(batch_loader(folder))
@@ -68,6 +70,7 @@ def start_incremental_load(lines: DataFrame, folder: str, trigger: dict | None =
 
 
 def read_loaded_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows loaded so far, with their file and line."""
     cols = ", ".join(
         ["file_name string", "line_no bigint"]
         + [f"{c} {t if t != 'timestamp' else 'timestamp_ntz'}" for _, c, t in extracts.COLUMNS["state_log"]]

@@ -73,6 +73,7 @@ KPI_SCHEMA = (
 
 
 def kpi_totals_stream(stream: DataFrame) -> DataFrame:
+    """Running totals per (machine key, spelling), in update mode."""
     st = state_of("oee_category")
     d = F.col("duration")
     return stream.groupBy(*_mk()).agg(
@@ -85,10 +86,12 @@ def kpi_totals_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_kpi_totals(stream: DataFrame, folder: str, trigger: dict | None = None):
+    """Start the running totals; checkpoint and changelog live in ``folder``."""
     return _start(kpi_totals_stream(stream), folder, changelog_writer(f"{folder}/changelog"), trigger=trigger)
 
 
 def read_kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Current totals per machine from the changelog."""
     cl = read_or_empty(spark, f"{folder}/changelog", KPI_SCHEMA)
     sums = ["log_rows", "planned_min", "downtime_min", "total_output", "good_output"]
     return _merge_labels(latest_rows(cl, ["_mk", "_sp"]), [], sums).select("machine", *sums)
@@ -120,10 +123,12 @@ def hourly_output_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_output(stream: DataFrame, folder: str, trigger: dict | None = None):
+    """Start the hourly output; checkpoint and changelog live in ``folder``."""
     return _start(hourly_output_stream(stream), folder, changelog_writer(f"{folder}/changelog"), trigger=trigger)
 
 
 def read_hourly_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Current hourly output per machine from the changelog."""
     cl = read_or_empty(spark, f"{folder}/changelog", HOURLY_SCHEMA)
     sums = ["log_rows", "total_output", "good_output"]
     latest = latest_rows(cl, ["_mk", "_sp", "window_start"])
@@ -131,6 +136,7 @@ def read_hourly_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_hourly_output(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly output per machine by event time; returns the current values."""
     run_until_caught_up(start_hourly_output(read_log_stream(spark, source, max_files_per_trigger), folder))
     return read_hourly_output(spark, folder)
 
@@ -165,15 +171,18 @@ def _recency() -> Column:
 
 
 def current_state_stream(stream: DataFrame) -> DataFrame:
+    """Latest row per (machine key, spelling), in update mode."""
     rows = stream.where(F.col("start_date_time").isNotNull())
     return rows.groupBy(*_mk()).agg(F.min(_recency()).alias("best"))
 
 
 def start_current_state(stream: DataFrame, folder: str, trigger: dict | None = None):
+    """Start the live board; checkpoint and changelog live in ``folder``."""
     return _start(current_state_stream(stream), folder, changelog_writer(f"{folder}/changelog"), trigger=trigger)
 
 
 def read_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest state and product per machine from the changelog."""
     cl = read_or_empty(spark, f"{folder}/changelog", CURRENT_SCHEMA)
     latest = latest_rows(cl, ["_mk", "_sp"])
     m = latest.groupBy("_mk").agg(F.min("_sp").alias("machine"), F.min("best").alias("best"))
@@ -200,6 +209,7 @@ def row_checks_stream(stream: DataFrame, machines: DataFrame, products: DataFram
 
 
 def start_row_checks(stream: DataFrame, machines: DataFrame, products: DataFrame, folder: str, trigger: dict | None = None):
+    """Start the row checks; the quarantine table and checkpoint live in ``folder``."""
     return (
         row_checks_stream(stream, machines, products)
         .writeStream.outputMode("append")
@@ -242,6 +252,7 @@ def start_dedup(stream: DataFrame, folder: str, trigger: dict | None = None):
 
 
 def streaming_dedup_log(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each distinct log row once; returns the rows emitted so far."""
     run_until_caught_up(start_dedup(read_log_stream(spark, source, max_files_per_trigger), folder))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields)
     return read_or_empty(spark, f"{folder}/distinct", schema)
