@@ -214,6 +214,54 @@ def machine_daily_kpis(log: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+# Default shift pattern: three 8-hour shifts, the first starting at 06:00.
+SHIFT_NAMES = ("A", "B", "C")
+FIRST_SHIFT_START_MIN = 360
+SHIFT_MIN = 480
+
+
+def shift_of(start: Column, names=SHIFT_NAMES, first_start_min: int = FIRST_SHIFT_START_MIN,
+             shift_min: int = SHIFT_MIN) -> tuple[Column, Column]:
+    """(shift date, shift name) of a start time.
+
+    The shift date is the day the shift began, so a night shift running past
+    midnight keeps the date of its first hour.
+    """
+    minute_of_day = F.hour(start) * 60 + F.minute(start)
+    idx = F.floor(F.pmod(minute_of_day - first_start_min, F.lit(1440)) / shift_min).cast("int")
+    date = F.to_date(start - F.expr(f"INTERVAL {first_start_min} MINUTES"))
+    # An explicit CASE keeps a null start's shift null; element_at on a
+    # literal array would return its last item for a null index.
+    name = None
+    for i, n in enumerate(names):
+        name = F.when(idx == i, F.lit(n)) if name is None else name.when(idx == i, F.lit(n))
+    return date, name
+
+
+def machine_shift_kpis(log: DataFrame, targets: DataFrame) -> DataFrame:
+    """Production measures and performance per machine and shift.
+
+    A row counts wholly in the shift its start falls in; rows without a
+    start form a null shift.
+    """
+    names = {"machine": "machine"}
+    date, shift = shift_of(F.col("start_date_time"))
+    p = target_partials(log, targets, names, by={"shift_date": date, "shift": shift})
+    m = _merge(p, names, ["shift_date", "shift"], ["expected_output"])
+    return m.select(
+        "machine",
+        "shift_date",
+        "shift",
+        "planned_min",
+        "downtime_min",
+        (F.col("planned_min") - F.col("downtime_min")).alias("run_min"),
+        "total_output",
+        "good_output",
+        "expected_output",
+        performance(F.col("total_output"), F.col("expected_output")).alias("performance"),
+    )
+
+
 def machine_product_performance(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Performance per machine and product, flagging pairs run without a target."""
     names = {"machine": "machine", "product": "product"}
@@ -690,3 +738,15 @@ SELECT machine, day, run / nullif(planned, 0) AS availability, total / nullif(ru
        (run / nullif(planned, 0)) * (total / nullif(run_expected, 0)) * (good::DOUBLE / nullif(total, 0)::DOUBLE) AS oee
 FROM g
 """
+_SHIFT_IDX_SQL = (
+    "CAST(floor(((hour(start_date_time) * 60 + minute(start_date_time) - 360) % 1440 + 1440) % 1440 / 480) AS INTEGER)"
+)
+MACHINE_SHIFT_KPIS_SQL = f"""
+SELECT min({_tr('machine')}) AS machine,
+       (start_date_time - INTERVAL 360 MINUTE)::DATE AS shift_date,
+       ['A', 'B', 'C'][{_SHIFT_IDX_SQL} + 1] AS shift,
+       {_BASE_RUN_SQL},
+       {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
+FROM ({_JOINED})
+GROUP BY {_nk('machine')}, (start_date_time - INTERVAL 360 MINUTE)::DATE, ['A', 'B', 'C'][{_SHIFT_IDX_SQL} + 1]
+"""

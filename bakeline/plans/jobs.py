@@ -286,6 +286,11 @@ def machine_oee(spark, data_dir):
     return kpis.machine_oee(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
+def machine_shift_kpis(spark, data_dir):
+    """Production measures and performance per machine and shift."""
+    return kpis.machine_shift_kpis(*_t(spark, data_dir, "state_log", "target_speeds"))
+
+
 def machine_daily_oee(spark, data_dir):
     """Availability, performance, quality and OEE per machine and start day."""
     return kpis.machine_daily_oee(*_t(spark, data_dir, "state_log", "target_speeds"))

@@ -209,3 +209,19 @@ def test_key_normalisation_is_idempotent(spark):
     twice = once.select(norm_key("v").alias("v"))
     assert once.collect() == twice.collect()
     assert [r.v for r in once.collect()] == ["ab c", "\tx", None]
+
+
+def test_shift_assignment(spark):
+    # Made-up start times around the shift changes at 06:00, 14:00 and 22:00.
+    starts = [dt.datetime(2024, 1, 2, h, m) for h, m in ((5, 59), (6, 0), (13, 59), (14, 0), (21, 59), (22, 0), (0, 0))]
+    df = spark.createDataFrame([(s,) for s in starts], "s timestamp_ntz")
+    date, shift = kpis.shift_of(F.col("s"))
+    got = [(r[0], r[1]) for r in df.select(date, shift).collect()]
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert got == [(d1, "C"), (d2, "A"), (d2, "A"), (d2, "B"), (d2, "B"), (d2, "C"), (d1, "C")]
+
+
+def test_null_start_has_no_shift(spark):
+    df = spark.createDataFrame([(None,)], "s timestamp_ntz")
+    date, shift = kpis.shift_of(F.col("s"))
+    assert tuple(df.select(date, shift).first()) == (None, None)
