@@ -348,6 +348,11 @@ def changeover_transitions(spark, data_dir):
     return timeline.changeover_transitions(*_t(spark, data_dir, "state_log"))
 
 
+def changeover_duration_by_pair(spark, data_dir):
+    """Changeover minutes per from-to product pair."""
+    return timeline.changeover_duration_by_pair(*_t(spark, data_dir, "state_log"))
+
+
 def state_runs(spark, data_dir):
     """Runs of consecutive rows with equal states per machine."""
     return timeline.state_runs(*_t(spark, data_dir, "state_log"))
