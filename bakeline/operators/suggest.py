@@ -75,3 +75,22 @@ def orphan_name_suggestions(log: DataFrame, machines: DataFrame) -> DataFrame:
     for s in settled[1:]:
         found = found.unionByName(s)
     return orphans.join(found, "orphan", "left").select("orphan", "suggestion", "distance", "log_rows")
+
+
+# Oracle SQL: the brute-force definition, comparing every orphan with every
+# dimension name (fine for checking, not for running at scale).
+ORPHAN_NAME_SUGGESTIONS_SQL = """
+WITH dim AS (SELECT DISTINCT lower(trim(machine_name, ' ')) AS cand FROM machines WHERE machine_name IS NOT NULL),
+orphans AS (
+  SELECT lower(trim(machine, ' ')) AS orphan, count(*)::BIGINT AS log_rows
+  FROM state_log f
+  WHERE machine IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim WHERE dim.cand = lower(trim(f.machine, ' ')))
+  GROUP BY 1),
+scored AS (
+  SELECT o.orphan, d.cand, levenshtein(o.orphan, d.cand) AS distance,
+         row_number() OVER (PARTITION BY o.orphan ORDER BY levenshtein(o.orphan, d.cand), d.cand) AS rn
+  FROM orphans o, dim d)
+SELECT o.orphan, s.cand AS suggestion, s.distance::INTEGER AS distance, o.log_rows
+FROM orphans o LEFT JOIN scored s ON s.orphan = o.orphan AND s.rn = 1
+"""
