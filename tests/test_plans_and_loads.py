@@ -140,3 +140,16 @@ def test_audit_reports_missing_table(spark, small_dir):
     assert [(r.table_name, r.section) for r in missing] == [("target_speeds", "nulls")]
     logic = {r.finding: r["count"] for r in out.where(F.col("section") == "logic").collect()}
     assert set(logic) == {"end_before_start", "good_exceeds_total", "nonpositive_duration", "negative_output"}
+
+
+def test_audit_job_with_missing_table_file(spark, small_dir):
+    from bakeline.sources.tables import table_path
+
+    folder = tempfile.mkdtemp(prefix="three-tables-")
+    for name in ("state_log", "machines", "products"):
+        read_table(spark, small_dir, name).write.parquet(table_path(folder, name))
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="store-"))
+    out = jobs.data_quality_audit(spark, folder, store)
+    missing = [(r.section, r.table_name) for r in out.where(F.col("finding") == "missing_table").collect()]
+    assert missing == [("nulls", "target_speeds")]
+    assert out.where(F.col("table_name") == "target_speeds").count() == 1
