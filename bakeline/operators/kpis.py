@@ -111,6 +111,8 @@ def target_partials(
 
 
 def _merge(partials: DataFrame, names: dict[str, str], by: list[str], extra: list[str]) -> DataFrame:
+    """Second level: one row per name key and ``by`` keys, labelled with the
+    smallest spelling, summing the level-one partials (and ``extra`` columns)."""
     keys = [f"_{label}_key" for label in names] + by
     merged = partials.groupBy(*keys).agg(
         *[F.min(f"_{label}_spelling").alias(label) for label in names],
