@@ -153,3 +153,14 @@ def test_audit_job_with_missing_table_file(spark, small_dir):
     missing = [(r.section, r.table_name) for r in out.where(F.col("finding") == "missing_table").collect()]
     assert missing == [("nulls", "target_speeds")]
     assert out.where(F.col("table_name") == "target_speeds").count() == 1
+
+
+def test_failed_replace_leaves_old_table(spark):
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="store-"))
+    store.replace(spark.range(5).toDF("x"), "t")
+    failing = spark.range(5).toDF("x").select(
+        F.when(F.col("x") == 3, F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("x")).alias("x")
+    )
+    with pytest.raises(Exception):
+        store.replace(failing, "t")
+    assert sorted(r.x for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
