@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bakeline.functions.keys import norm_key, trim_spaces
+from bakeline.functions.keys import norm_key, pad_key, trim_spaces
 from bakeline.sources.tables import LOG_COLUMNS
 from bakeline.functions.sql import LOG_JOINED_TARGETS as _JOINED, nk as _nk, tr as _tr
 
@@ -91,3 +91,21 @@ SELECT {_tr('machine')} AS machine, start_date_time, end_date_time, duration, to
        tgt AS target_per_hour
 FROM ({_JOINED})
 """
+
+
+KEY_MODES = ("pad", "trim", "exact")
+
+
+def normalize_keys(df: DataFrame, cols: list[str], key_mode: str = "trim") -> DataFrame:
+    """Normalise name columns in place for comparison.
+
+    ``trim``: lower-cased, spaces trimmed on both sides; ``pad``: lower-cased,
+    trailing spaces removed (a leading space still counts); ``exact``: the
+    stored value. Applying a mode twice changes nothing.
+    """
+    if key_mode not in KEY_MODES:
+        raise ValueError(f"key_mode must be one of {KEY_MODES}")
+    if key_mode == "exact":
+        return df
+    fn = norm_key if key_mode == "trim" else pad_key
+    return df.withColumns({c: fn(c) for c in cols})

@@ -81,3 +81,28 @@ def load_extract_files(spark, paths: str | list[str], store: TableStore) -> dict
 def nightly_refresh_from_files(spark, paths: str | list[str], store: TableStore) -> DataFrame:
     """The nightly batch over CSV extract files on disk."""
     return nightly_oee_refresh(read_extract_files(spark, paths), store)
+
+
+def manifest_status(status: DataFrame, expected_files: list[str]) -> DataFrame:
+    """Load status with one ``missing`` row per expected file that did not land."""
+    spark = status.sparkSession
+    expected = spark.createDataFrame([(f,) for f in expected_files], "file_name string")
+    missing = expected.join(status.select("file_name"), "file_name", "left_anti").select(
+        "file_name",
+        extracts.target_table(F.col("file_name")).alias("target_table"),
+        F.lit("missing").alias("status"),
+        F.lit(0).cast("bigint").alias("rows_loaded"),
+        F.lit("file not found").alias("error"),
+    )
+    return status.unionByName(missing)
+
+
+def load_manifest(spark, folder: str, expected_files: list[str], store: TableStore) -> DataFrame:
+    """Load the extract files in ``folder``; report expected files that are absent.
+
+    Present files load as in ``load_extracts``; the returned status adds a
+    ``missing`` row for each expected file name not found, and loading goes
+    on without it.
+    """
+    load_extract_files(spark, folder, store)
+    return manifest_status(store.read(STATUS_TABLE), expected_files)

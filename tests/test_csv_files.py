@@ -69,3 +69,30 @@ def test_load_from_files_into_store(spark):
     counts = refresh.load_extract_files(spark, folder, store)
     assert counts["state_log"] == 2
     assert counts["machines"] == 0
+
+
+def test_manifest_reports_missing_files(spark):
+    from bakeline.plans import refresh
+    from bakeline.sources.store import TableStore
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    _write(folder)
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="store-"))
+    expected = list(FILES) + ["products_absent.csv"]
+    status = {r.file_name: r.status for r in refresh.load_manifest(spark, folder, expected, store).collect()}
+    assert status == {
+        "fact_20240107_0123456789abcdef.csv": "loaded",
+        "machines_00ff.csv": "failed",
+        "products_absent.csv": "missing",
+    }
+
+
+def test_normalize_keys_modes(spark):
+    from bakeline.operators.cleaning import normalize_keys
+
+    df = spark.createDataFrame([(" Ab ", "X ")], "a string, b string")
+    assert tuple(normalize_keys(df, ["a", "b"], "trim").first()) == ("ab", "x")
+    assert tuple(normalize_keys(df, ["a", "b"], "pad").first()) == (" ab", "x")
+    assert tuple(normalize_keys(df, ["a"], "exact").first()) == (" Ab ", "X ")
+    twice = normalize_keys(normalize_keys(df, ["a", "b"], "pad"), ["a", "b"], "pad")
+    assert twice.first() == normalize_keys(df, ["a", "b"], "pad").first()
