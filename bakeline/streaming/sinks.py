@@ -18,6 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from bakeline.sources.store import work_root
 
 BATCH = "batch_id"
+# Bumped whenever a stream's state or output layout changes, so a changed
+# query starts a fresh checkpoint instead of resuming an incompatible one.
+STREAM_LAYOUT_VERSION = 1
 
 
 def changelog_writer(path: str):
@@ -52,11 +55,11 @@ def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """Stable folder for a stream's checkpoint and output under the shared root.
 
-    It depends on the query and its source, so running the same query on the
-    same source again resumes from its checkpoint.
+    It depends on the query, its layout version and its source, so running
+    the same query on the same source again resumes from its checkpoint.
     """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/streams/{name}-{tag}"
+    return f"{work_root(spark)}/streams/{name}-v{STREAM_LAYOUT_VERSION}-{tag}"
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
