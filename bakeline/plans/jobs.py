@@ -448,7 +448,9 @@ def merge_target_extracts(spark: SparkSession, data_dir: str, store: TableStore
 
 def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load, audit and report in one run; returns rows written per table."""
-    return refresh.nightly_oee_refresh(_lines(spark, data_dir), store or TableStore(spark))
+    # The nightly run keeps its own namespace, so its tables never replace
+    # those written by the individual jobs.
+    return refresh.nightly_oee_refresh(_lines(spark, data_dir), store or TableStore(spark, namespace="nightly"))
 
 
 # --- row quarantine ---------------------------------------------------------------
