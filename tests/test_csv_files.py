@@ -33,6 +33,8 @@ def _write(folder: str) -> None:
 def _expected() -> list[tuple]:
     rows = []
     for name, text in FILES.items():
+        # The reader drops a byte-order mark at the start of a file.
+        text = text.removeprefix("\ufeff")
         body = text[:-1] if text.endswith("\n") else text
         rows += [(name, i + 1, line) for i, line in enumerate(body.split("\n"))]
     return sorted(rows)
@@ -96,3 +98,25 @@ def test_normalize_keys_modes(spark):
     assert tuple(normalize_keys(df, ["a"], "exact").first()) == (" Ab ", "X ")
     twice = normalize_keys(normalize_keys(df, ["a", "b"], "pad"), ["a", "b"], "pad")
     assert twice.first() == normalize_keys(df, ["a", "b"], "pad").first()
+
+
+def test_line_numbers_exact_when_files_split(spark):
+    # A made-up file large enough to be read by several tasks.
+    folder = tempfile.mkdtemp(prefix="csv-big-")
+    header = "Machine,StartDateTime,EndDateTime,Duration,TotalBiscuitsMade,GoodMadeBiscuits,OEE_Category,Product"
+    body = [f"M{i % 7} ,1/1/24 6:00,1/1/24 7:00,{i}.5,{i},{i},RUN (Running),P{i % 5}" for i in range(4000)]
+    text = "\r\n".join([header] + body) + "\r\n"
+    with open(os.path.join(folder, "fact_20240107_big.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    _write(folder)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_extract_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 4
+        got = sorted(tuple(r) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    body_lines = text[:-1].split("\n")
+    expected = _expected() + [("fact_20240107_big.csv", i + 1, line) for i, line in enumerate(body_lines)]
+    assert got == sorted(expected)
