@@ -27,9 +27,11 @@ def work_root(spark: SparkSession) -> str:
     folder. Only a local-mode session without the setting gets a fresh
     temporary folder of its own, kept for the rest of the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get(LOCAL_ROOT_KEY, None)
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get(LOCAL_ROOT_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
