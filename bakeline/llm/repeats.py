@@ -220,11 +220,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return judged.where("again").select("doc", "key", F.col("first").alias("start"), (F.col("last") + length).alias("end")).union(merged)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Cut every repeated string of ``length`` bytes out of the texts.
 
-    Adds n_bytes_, n_removed_, n_spans_ and kept_ (binary, as a cut may split
-    a character) to the rows of ``docs``. Strings are judged on the input and
+    Adds n_bytes_, n_removed_, n_spans_ and kept_ to the rows of ``docs``.
+    kept_ is binary, as a cut may split a character, or else text without
+    such characters. Strings are judged on the input and
     within texts; a null text is empty. Equal rows are two occurrences each."""
     named = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(-1)).cast("bigint"), "key": F.xxhash64("doc_id", "text")})
     spans = pinned(repeated_spans(named.select("doc", "key", "text"), length))
@@ -248,14 +249,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 else:
                     n_removed.append(0)
                     n_spans.append(0)
-                texts.append(text.tobytes())
-            columns = [pa.array(np.diff(offsets)), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(texts, pa.binary())]
+                texts.append(text.tobytes().decode(errors="ignore") if as_text else text.tobytes())
+            columns = [pa.array(np.diff(offsets)), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(texts, pa.string() if as_text else pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], "n_bytes_", "n_removed_", "n_spans_", "kept_"])
 
     place = docs.columns.index("text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     joined = named.join(lists, ["doc", "key"], "left").select(*docs.columns, "spans_")
-    return joined.mapInArrow(kept, f"{kinds}, n_bytes_ bigint, n_removed_ bigint, n_spans_ bigint, kept_ binary")
+    return joined.mapInArrow(kept, f"{kinds}, n_bytes_ bigint, n_removed_ bigint, n_spans_ bigint, kept_ {'string' if as_text else 'binary'}")
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
