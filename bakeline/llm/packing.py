@@ -20,15 +20,15 @@ GROUP, REMEMBERED = 30_000, 1_000_000
 PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def token_bytes(tokenizer: Tokenizer, texts: list[str], known: dict[str, bytes]) -> Iterator[bytes]:
-    """Ids of each text as little-endian unsigned 32-bit numbers.
+def token_bytes(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, bytes]) -> Iterator[bytes]:
+    """Ids of each UTF-8 text as little-endian unsigned 32-bit numbers.
 
-    The tokenizer must drop white space and never join across it: the texts
-    are split at it and ``known`` keeps the ids of each word, so that only new
-    words are encoded."""
-    split = [text.split() for text in texts]
+    The tokenizer must lower-case, drop white space and never join across it.
+    So texts are lower-cased (unless a special token's mark would change) and
+    split, and ``known`` keeps each word's ids: only new words are encoded."""
+    split = [(text if b"<|" in text else text.lower()).split() for text in texts]
     new = list(set().union(*split).difference(known))
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+    for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
         known[word] = np.array(found.ids, "<u4").tobytes()
     for words in split:
         yield b"".join(map(known.__getitem__, words))
@@ -49,7 +49,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: i
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows: list[tuple] = []
-                texts = [text or "" for text in part.column(1).to_pylist()]
+                texts = [(text or "").encode() for text in part.column(1).to_pylist()]
                 for doc_id, ids in zip(part.column(0).to_pylist(), token_bytes(tokenizer, texts, known)):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):

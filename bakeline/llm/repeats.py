@@ -20,7 +20,7 @@ from bakeline.llm.vectors import whole_groups
 
 LENGTH, ANCHOR = 400, 64
 #: Symbols that a string is read as, and bytes of text merged at once.
-SYMBOLS, TOGETHER = 4, 1 << 21
+SYMBOLS, TOGETHER = 4, 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256).astype(np.uint64)
 _PLACE = 22
@@ -158,6 +158,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             doc, key = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             raw, offsets = utf8(batch.column(2))
+            found = []
             for a, b in blocks(offsets, 1 << 19):
                 size = int(offsets[b] - offsets[a])
                 step = (1 << _PLACE) - length  # a longer text goes in pieces that overlap
@@ -165,9 +166,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     piece = raw[offsets[a] + at : min(offsets[a] + at + step + length - 1, offsets[b])]
                     bounds = offsets[a : b + 1] - offsets[a] if size <= step else np.array([0, len(piece)])
                     row, first, last, anchor, digest = anchored_runs(piece, bounds, length)
-                    row = row + a
-                    columns = [doc[row], key[row], anchor.view(np.int64), digest.view(np.int64), (first + at).astype(np.int32), (last + at).astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "key", "anchor", "digest", "first", "last"])
+                    found.append((row + a, first + at, last + at, anchor, digest))
+            if not found:
+                continue
+            row, first, last, anchor, digest = (np.concatenate([f[i] for f in found]) for i in range(5))
+            # Of equal runs in a batch, one stands for all at its anchor. The
+            # others are known to be repeated and go anywhere.
+            _, lead, same, number = np.unique(_mixed(anchor) ^ digest, return_index=True, return_inverse=True, return_counts=True)
+            again = number[same] > 1
+            other = np.ones(len(row), bool)
+            other[lead] = False
+            anchor[other] = _mixed(_mixed(key[row[other]].view(np.uint64)) + first[other].astype(np.uint64))
+            columns = [doc[row], key[row], anchor.view(np.int64), digest.view(np.int64), first.astype(np.int32), last.astype(np.int32), again]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "key", "anchor", "digest", "first", "last", "again"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in whole_groups(batches, "anchor", 1 << 18):
@@ -176,13 +187,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             new[1:] = digest[1:] != digest[:-1]
             new[at[:-1]] = True
             group = np.cumsum(new) - 1
-            again = np.bincount(group)[group] > 1
+            again = (np.bincount(group)[group] > 1) | table.column("again").to_numpy()
             differ = np.repeat(np.add.reduceat(new, at[:-1], dtype=np.int64) > 1, np.diff(at))
             compare = new & differ
             out = table.select(["doc", "key", "anchor", "first", "last"]).append_column("again", pa.array(again)).append_column("compare", pa.array(compare))
             yield from out.filter(pa.array(again | compare)).combine_chunks().to_batches()
 
-    found = docs.mapInArrow(runs, "doc bigint, key bigint, anchor bigint, digest bigint, first int, last int")
+    found = docs.mapInArrow(runs, "doc bigint, key bigint, anchor bigint, digest bigint, first int, last int, again boolean")
     sorted_runs = found.repartition("anchor").sortWithinPartitions("anchor", "digest")
     judged = pinned(sorted_runs.mapInArrow(judge, "doc bigint, key bigint, anchor bigint, first int, last int, again boolean, compare boolean"))
 
