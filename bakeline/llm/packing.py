@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,16 @@ def token_bytes(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, byt
 
     The tokenizer must lower-case, drop white space and never join across it.
     So texts are lower-cased (unless a special token's mark would change) and
-    split, and ``known`` keeps each word's ids: only new words are encoded."""
+    split, and ``known`` keeps each word's ids: only new words are encoded,
+    those of letters only once, with or without a comma or full stop."""
     split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-    new = list(set().union(*split).difference(known))
+    met = set().union(*split).difference(known)
+    closed = {word for word in met if word[-1] in b".," and word[:-1].decode().isalpha()}
+    new = list((met - closed | {word[:-1] for word in closed} | {b".", b","}).difference(known))
     for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+        known[word] = array("I", found.ids).tobytes()
+    for word in closed:
+        known[word] = known[word[:-1]] + known[word[-1:]]
     for words in split:
         yield b"".join(map(known.__getitem__, words))
 
@@ -46,8 +52,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: i
         known: dict[str, bytes] = {}
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 rows: list[tuple] = []
                 texts = [(text or "").encode() for text in part.column(1).to_pylist()]
                 for doc_id, ids in zip(part.column(0).to_pylist(), token_bytes(tokenizer, texts, known)):
