@@ -17,6 +17,7 @@ large share of the rows costs no more than any other group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,3 +69,26 @@ def labelled_aggregate(
 def pick_labels(df: DataFrame, names: dict[str, str | Column]) -> DataFrame:
     """Distinct ``(key, label)`` per name column, via the two-level scheme."""
     return labelled_aggregate(df, names, [], keep_keys=True)
+
+
+def log_labels(*names: str):
+    """Decorator: label a report's machines or products by the whole log.
+
+    The wrapped function takes the log first and labels each output row by the
+    spellings in that row's group. This puts the smallest trimmed spelling of
+    the whole log in its place, so a name reads the same in every row."""
+
+    def wrap(report):
+        @wraps(report)
+        def labelled(log: DataFrame, *args, **kwargs) -> DataFrame:
+            out = report(log, *args, **kwargs)
+            columns = out.columns
+            for name in names:
+                spelled = log.select(norm_key(name).alias("_k"), trim_spaces(name).alias("_s")).distinct()
+                labels = spelled.groupBy("_k").agg(F.min("_s").alias("_label"))
+                out = out.join(labels, norm_key(out[name]).eqNullSafe(labels["_k"]), "left").withColumn(name, F.col("_label")).drop("_k", "_label")
+            return out.select(*columns)
+
+        return labelled
+
+    return wrap

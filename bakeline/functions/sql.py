@@ -50,3 +50,14 @@ LOG_JOINED_TARGETS = f"""
     LEFT JOIN target_speeds t
       ON {nk('f.machine')} = {nk('t.machine')} AND {nk('f.product')} = {nk('t.product')}
 """
+
+
+def log_labelled(query: str, *names: str) -> str:
+    """``query`` with its names spelled as the whole log spells them at least."""
+    for name in names:
+        query = f"""
+SELECT r.* REPLACE (l.label AS {name}) FROM ({query}) r
+LEFT JOIN (SELECT {nk(name)} AS k, min({tr(name)}) AS label FROM state_log GROUP BY 1) l
+  ON {nk('r.' + name)} IS NOT DISTINCT FROM l.k
+"""
+    return query

@@ -69,7 +69,8 @@ def downtime_forecast(log: DataFrame, horizon: int = 7, window_days: int = 28) -
         "_dow", F.dayofweek("forecast_day")
     )
     weeks = window_days / 7.0
-    j = future.join(wd, ["_machine_key", "_dow"], "left")
+    wd = wd.withColumnsRenamed({"_machine_key": "_wk", "_dow": "_wdow"})
+    j = future.join(wd, F.col("_machine_key").eqNullSafe(F.col("_wk")) & (F.col("_dow") == F.col("_wdow")), "left")
     factor = F.when(
         F.col("_mean") > 0, F.coalesce(F.col("_wsum"), F.lit(0.0)) / weeks / F.col("_mean")
     ).otherwise(F.lit(1.0))
@@ -161,8 +162,8 @@ def loss_profiles(log: DataFrame) -> DataFrame:
 def machine_loss_clusters(log: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group machines by loss profile with k-means on the five loss shares.
 
-    Spark ML's k-means runs distributed over the per-machine profiles; the
-    number of clusters is capped by the number of machines.
+    Spark ML's k-means runs distributed over the per-machine profiles and
+    returns fewer clusters where there are fewer machines.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -173,5 +174,5 @@ def machine_loss_clusters(log: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     feats = VectorAssembler(inputCols=cols, outputCol="_features").transform(prof)
     if n < 2:
         return prof.select("machine", F.lit(0).alias("cluster"), *cols, "total_minutes")
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="_features", predictionCol="cluster").fit(feats)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(feats)
     return model.transform(feats).select("machine", F.col("cluster").cast("int"), *cols, "total_minutes")

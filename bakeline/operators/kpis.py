@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key, trim_spaces
-from bakeline.functions.grouping import labelled_aggregate
+from bakeline.functions.grouping import labelled_aggregate, log_labels
 from bakeline.functions.states import (
     CHANGEOVER_STATE,
     MAINTENANCE_STATE,
@@ -31,6 +31,7 @@ from bakeline.functions.states import (
     sum_if,
 )
 from bakeline.functions.sql import (
+    log_labelled,
     DOWN as _DOWN,
     LOG_JOINED_TARGETS as _JOINED,
     PLANNED as _PLANNED,
@@ -197,6 +198,7 @@ def machine_performance(log: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+@log_labels("machine")
 def machine_daily_kpis(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Daily measures and performance per machine; a row counts on its start day."""
     names = {"machine": "machine"}
@@ -239,6 +241,7 @@ def shift_of(start: Column, names=SHIFT_NAMES, first_start_min: int = FIRST_SHIF
     return date, name
 
 
+@log_labels("machine")
 def machine_shift_kpis(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Production measures and performance per machine and shift.
 
@@ -263,6 +266,7 @@ def machine_shift_kpis(log: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+@log_labels("machine", "product")
 def machine_product_performance(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Performance per machine and product, flagging pairs run without a target."""
     names = {"machine": "machine", "product": "product"}
@@ -362,6 +366,7 @@ def machine_oee(log: DataFrame, targets: DataFrame) -> DataFrame:
     return out.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
 
 
+@log_labels("machine")
 def machine_daily_oee(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Availability, performance on run time, quality and OEE per machine and day.
 
@@ -385,6 +390,7 @@ def machine_daily_oee(log: DataFrame, targets: DataFrame) -> DataFrame:
     return out.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
 
 
+@log_labels("machine")
 def rolling_7day_performance(log: DataFrame, targets: DataFrame, days: int = 7) -> DataFrame:
     """Output and performance per machine over the trailing ``days`` days.
 
@@ -408,6 +414,7 @@ def rolling_7day_performance(log: DataFrame, targets: DataFrame, days: int = 7)
     )
 
 
+@log_labels("machine", "product")
 def target_coverage_gaps(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Machine-product groups run in planned states with no target speed row."""
     planned = log.where(is_planned(state_of("oee_category")))
@@ -427,6 +434,7 @@ def target_coverage_gaps(log: DataFrame, targets: DataFrame) -> DataFrame:
     return gaps.select("machine", "product", "log_rows", "planned_min", "total_output")
 
 
+@log_labels("machine")
 def output_in_stopped_states(log: DataFrame) -> DataFrame:
     """Output booked while a machine was down or had no order."""
     st = state_of("oee_category")
@@ -465,6 +473,7 @@ def top_downtime_machines(log: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+@log_labels("machine")
 def machine_state_minutes(log: DataFrame) -> DataFrame:
     """Minutes per machine and state, with the state's share of machine time."""
     g = labelled_aggregate(
@@ -512,6 +521,7 @@ def maintenance_stats(log: DataFrame) -> DataFrame:
     )
 
 
+@log_labels("machine")
 def longest_downtime_events(log: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` longest changeover or maintenance intervals of each machine.
 
@@ -601,17 +611,17 @@ SELECT min({_tr('machine')}) AS machine, {_BASE_SQL},
        {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
 FROM ({_JOINED}) GROUP BY {_nk('machine')}
 """
-MACHINE_DAILY_KPIS_SQL = f"""
+MACHINE_DAILY_KPIS_SQL = log_labelled(f"""
 SELECT min({_tr('machine')}) AS machine, start_date_time::DATE AS day, {_BASE_RUN_SQL},
        {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
 FROM ({_JOINED}) GROUP BY {_nk('machine')}, start_date_time::DATE
-"""
-MACHINE_PRODUCT_PERFORMANCE_SQL = f"""
+""", "machine")
+MACHINE_PRODUCT_PERFORMANCE_SQL = log_labelled(f"""
 SELECT min({_tr('machine')}) AS machine, min({_tr('product')}) AS product,
        {_sum_if(_PLANNED)} AS planned_min, sum(total_biscuits_made)::BIGINT AS total_output,
        {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance, bool_or(matched) AS has_target
 FROM ({_JOINED}) GROUP BY {_nk('machine')}, {_nk('product')}
-"""
+""", "machine", "product")
 MACHINE_TYPE_KPIS_SQL = f"""
 SELECT ty.machine_type, count(DISTINCT {_nk('j.machine')})::BIGINT AS machines, {_BASE_RUN_SQL},
        {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
@@ -645,7 +655,7 @@ SELECT machine, run / nullif(planned, 0) AS availability, total / nullif(run_exp
        (run / nullif(planned, 0)) * (total / nullif(run_expected, 0)) * (good::DOUBLE / nullif(total, 0)::DOUBLE) AS oee
 FROM g
 """
-ROLLING_7DAY_PERFORMANCE_SQL = f"""
+ROLLING_7DAY_PERFORMANCE_SQL = log_labelled(f"""
 WITH d AS (
   SELECT {_nk('machine')} AS k, min({_tr('machine')}) AS machine, start_date_time::DATE AS day,
          sum(total_biscuits_made) AS total, {_EXPECTED_SQL} AS expected
@@ -659,8 +669,8 @@ w AS (
 SELECT machine, day, t7::BIGINT AS total_output_7d, e7 AS expected_output_7d,
        CASE WHEN e7 > 0 THEN t7 / e7 ELSE 0 END AS performance_7d
 FROM w
-"""
-TARGET_COVERAGE_GAPS_SQL = f"""
+""", "machine")
+TARGET_COVERAGE_GAPS_SQL = log_labelled(f"""
 SELECT min({_tr('f.machine')}) AS machine, min({_tr('f.product')}) AS product, count(*)::BIGINT AS log_rows,
        sum(duration) AS planned_min, sum(total_biscuits_made)::BIGINT AS total_output
 FROM state_log f
@@ -668,14 +678,14 @@ WHERE {_PLANNED.replace('oee_category', 'f.oee_category')}
   AND NOT EXISTS (SELECT 1 FROM target_speeds t
                   WHERE {_nk('t.machine')} = {_nk('f.machine')} AND {_nk('t.product')} = {_nk('f.product')})
 GROUP BY {_nk('f.machine')}, {_nk('f.product')}
-"""
-OUTPUT_IN_STOPPED_STATES_SQL = f"""
+""", "machine", "product")
+OUTPUT_IN_STOPPED_STATES_SQL = log_labelled(f"""
 SELECT min({_tr('machine')}) AS machine, {_STATE} AS state, count(*)::BIGINT AS log_rows,
        sum(duration) AS stopped_min, sum(total_biscuits_made)::BIGINT AS total_output
 FROM state_log
 WHERE ({_DOWN} OR NOT {_PLANNED}) AND total_biscuits_made > 0
 GROUP BY {_nk('machine')}, {_STATE}
-"""
+""", "machine")
 TOP_DOWNTIME_MACHINES_SQL = f"""
 WITH g AS (
   SELECT min({_tr('machine')}) AS machine, coalesce({_sum_if(_DOWN)}, 0) AS downtime_min
@@ -684,7 +694,7 @@ SELECT row_number() OVER (ORDER BY downtime_min DESC, machine ASC NULLS LAST)::I
        machine, downtime_min::DOUBLE AS downtime_min
 FROM g ORDER BY rank LIMIT 10
 """
-MACHINE_STATE_MINUTES_SQL = f"""
+MACHINE_STATE_MINUTES_SQL = log_labelled(f"""
 WITH g AS (
   SELECT {_nk('machine')} AS k, min({_tr('machine')}) AS machine, {_STATE} AS state,
          count(*)::BIGINT AS log_rows, sum(duration) AS minutes
@@ -692,7 +702,7 @@ WITH g AS (
 SELECT machine, state, log_rows, minutes,
        minutes / nullif(sum(minutes) OVER (PARTITION BY k), 0) AS share
 FROM g
-"""
+""", "machine")
 MAINTENANCE_STATS_SQL = f"""
 WITH g AS (
   SELECT min({_tr('machine')}) AS machine,
@@ -704,7 +714,7 @@ SELECT machine, pm_events, pm_min, pm_min / nullif(pm_events, 0) AS mean_pm_min,
        run_min, run_min / nullif(pm_events, 0) AS mean_run_between_pm
 FROM g
 """
-LONGEST_DOWNTIME_EVENTS_SQL = f"""
+LONGEST_DOWNTIME_EVENTS_SQL = log_labelled(f"""
 WITH d AS (
   SELECT {_nk('machine')} AS k, {_tr('machine')} AS sp, {_STATE} AS state, start_date_time, duration
   FROM state_log WHERE {_DOWN} AND duration IS NOT NULL),
@@ -716,8 +726,8 @@ r AS (
 l AS (SELECT k, min(sp) AS machine FROM d GROUP BY k)
 SELECT l.machine, r.rank::INTEGER AS rank, r.state, r.start_date_time, r.duration
 FROM r JOIN l ON l.k IS NOT DISTINCT FROM r.k WHERE r.rank <= 3
-"""
-MACHINE_DAILY_OEE_SQL = f"""
+""", "machine")
+MACHINE_DAILY_OEE_SQL = log_labelled(f"""
 WITH g AS (
   SELECT min({_tr('machine')}) AS machine, start_date_time::DATE AS day,
          {_sum_if(_PLANNED)} AS planned, {_sum_if(_RUN)} AS run,
@@ -728,11 +738,11 @@ SELECT machine, day, run / nullif(planned, 0) AS availability, total / nullif(ru
        good::DOUBLE / nullif(total, 0)::DOUBLE AS quality,
        (run / nullif(planned, 0)) * (total / nullif(run_expected, 0)) * (good::DOUBLE / nullif(total, 0)::DOUBLE) AS oee
 FROM g
-"""
+""", "machine")
 _SHIFT_IDX_SQL = (
     "CAST(floor(((hour(start_date_time) * 60 + minute(start_date_time) - 360) % 1440 + 1440) % 1440 / 480) AS INTEGER)"
 )
-MACHINE_SHIFT_KPIS_SQL = f"""
+MACHINE_SHIFT_KPIS_SQL = log_labelled(f"""
 SELECT min({_tr('machine')}) AS machine,
        (start_date_time - INTERVAL 360 MINUTE)::DATE AS shift_date,
        ['A', 'B', 'C'][{_SHIFT_IDX_SQL} + 1] AS shift,
@@ -740,4 +750,4 @@ SELECT min({_tr('machine')}) AS machine,
        {_EXPECTED_SQL} AS expected_output, {_PERF_SQL} AS performance
 FROM ({_JOINED})
 GROUP BY {_nk('machine')}, (start_date_time - INTERVAL 360 MINUTE)::DATE, ['A', 'B', 'C'][{_SHIFT_IDX_SQL} + 1]
-"""
+""", "machine")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bakeline.functions.grouping import labelled_aggregate
-from bakeline.functions.sql import nk as _nk, tr as _tr
+from bakeline.functions.grouping import labelled_aggregate, log_labels
+from bakeline.functions.sql import log_labelled, nk as _nk, tr as _tr
 from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR
 
 
@@ -139,6 +139,7 @@ def product_quality(log: DataFrame) -> DataFrame:
     return out.select("product", *_quality_columns(F.col("t"), F.col("g")))
 
 
+@log_labels("product")
 def monthly_product_quality(log: DataFrame) -> DataFrame:
     """Quality rate per product and calendar month of the start time."""
     out = labelled_aggregate(
@@ -201,7 +202,7 @@ PRODUCT_QUALITY_SQL = f"""
 SELECT min({_tr('product')}) AS product, {_QUALITY_COLS_SQL}
 FROM state_log GROUP BY {_nk('product')}
 """
-MONTHLY_PRODUCT_QUALITY_SQL = f"""
+MONTHLY_PRODUCT_QUALITY_SQL = log_labelled(f"""
 SELECT min({_tr('product')}) AS product, date_trunc('month', start_date_time)::DATE AS month, {_QUALITY_COLS_SQL}
 FROM state_log GROUP BY {_nk('product')}, date_trunc('month', start_date_time)::DATE
-"""
+""", "product")

@@ -26,7 +26,7 @@ from bakeline.operators import (
 from bakeline.plans import audit, refresh, scorecard
 from bakeline.sources import extracts, merge
 from bakeline.sources.store import TableStore
-from bakeline.sources.tables import LOG_COLUMNS, STAR_TABLES, read_table, table_path
+from bakeline.sources.tables import LOG_COLUMNS, STAR_TABLES, path_exists, read_table, table_path
 from bakeline.streaming import extract_stream, log_streams
 from bakeline.streaming.sinks import stream_folder
 
@@ -45,23 +45,21 @@ def quality_scorecard(spark: SparkSession, data_dir: str, store: TableStore | No
     """Seven OK/ERROR data checks over the log and name dimensions; writes the scorecard table."""
     log, machines, products = _t(spark, data_dir, "state_log", "machines", "products")
     store = store or TableStore(spark)
-    store.replace(scorecard.quality_scorecard(log, machines, products), "quality_scorecard", materialise=False)
+    store.replace(scorecard.quality_scorecard(log, machines, products), "quality_scorecard")
     return store.read("quality_scorecard")
 
 
 def _optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The stored table as stored, or None when it is missing or unreadable."""
-    try:
-        return spark.read.parquet(table_path(data_dir, name))
-    except Exception:
-        return None
+    """The stored table as stored, or None when it is missing."""
+    path = table_path(data_dir, name)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Every finding of the audit (nulls, duplicates, logic, padding, orphans) as one table; writes it."""
     tables = {n: _optional(spark, data_dir, n) for n in STAR_TABLES}
     store = store or TableStore(spark)
-    store.replace(audit.data_quality_audit(tables), "data_quality_audit", materialise=False)
+    store.replace(audit.data_quality_audit(tables), "data_quality_audit")
     return store.read("data_quality_audit")
 
 
@@ -188,7 +186,7 @@ def spelling_variants(spark, data_dir):
 def dedup_log(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The log without exact repeats; writes the de-duplicated table."""
     store = store or TableStore(spark)
-    store.replace(quality.dedup_log(*_t(spark, data_dir, "state_log")), "state_log_dedup", materialise=False)
+    store.replace(quality.dedup_log(*_t(spark, data_dir, "state_log")), "state_log_dedup")
     return store.read("state_log_dedup")
 
 
@@ -411,15 +409,14 @@ def quarantine_bad_extract_lines(spark: SparkSession, data_dir: str, store: Tabl
     """Parse fact lines once; write problem lines to a side table and load the rest."""
     lines = _lines(spark, data_dir)
     store = store or TableStore(spark)
-    store.replace(extracts.checked_fact_lines(lines), "extract_lines_checked", materialise=False)
+    store.replace(extracts.checked_fact_lines(lines), "extract_lines_checked")
     checked = store.read("extract_lines_checked")
     store.replace(
         checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
-        "extract_quarantine",
-        materialise=False,
+        "extract_quarantine"
     )
     store.replace(
-        checked.where(F.col("reason").isNull()).drop("reason", "line"), "state_log_clean_lines", materialise=False
+        checked.where(F.col("reason").isNull()).drop("reason", "line"), "state_log_clean_lines"
     )
     return store.read("extract_quarantine")
 
@@ -461,10 +458,10 @@ def quarantine_log_rows(spark: SparkSession, data_dir: str, store: TableStore |
     log, machines, products = _t(spark, data_dir, "state_log", "machines", "products")
     store = store or TableStore(spark)
     tagged = checks.quarantine_log_rows(log, machines, products)
-    store.replace(tagged, "state_log_checked", materialise=False)
+    store.replace(tagged, "state_log_checked")
     checked = store.read("state_log_checked")
-    store.replace(checked.where(F.size("reasons") == 0).select(*LOG_COLUMNS), "state_log_clean", materialise=False)
-    store.replace(checked.where(F.size("reasons") > 0), "state_log_quarantine", materialise=False)
+    store.replace(checked.where(F.size("reasons") == 0).select(*LOG_COLUMNS), "state_log_clean")
+    store.replace(checked.where(F.size("reasons") > 0), "state_log_quarantine")
     clean = store.read("state_log_clean").withColumn("reasons", F.array().cast("array<string>"))
     return clean.unionByName(store.read("state_log_quarantine"))
 

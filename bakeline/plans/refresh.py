@@ -27,7 +27,7 @@ STATUS_TABLE = "extract_load_status"
 def load_extracts(lines: DataFrame, store: TableStore) -> dict[str, int]:
     """Load all landed extracts into the store; return rows per written table."""
     store.create_namespace()
-    store.replace(extracts.extract_load_status(lines), STATUS_TABLE, materialise=False)
+    store.replace(extracts.extract_load_status(lines), STATUS_TABLE)
     status = store.read(STATUS_TABLE)
     fed = {
         r["target_table"]
@@ -66,7 +66,7 @@ def nightly_oee_refresh(lines: DataFrame, store: TableStore) -> DataFrame:
         "category_breakdown": kpis.category_breakdown(log),
     }
     for name, df in reports.items():
-        counts[name] = store.replace(df, name, materialise=False)
+        counts[name] = store.replace(df, name)
     spark = lines.sparkSession
     return spark.createDataFrame(
         [(k, int(v)) for k, v in counts.items()], "output_name string, row_count bigint"

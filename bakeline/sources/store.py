@@ -3,18 +3,20 @@
 Results are written as Parquet under a root folder, one folder per table,
 inside a namespace folder. The root is a shared, durable location; jobs read
 it from the session setting ``spark.checkpoint.dir`` unless a caller passes
-one. A table is replaced only after its new rows have been fully computed and
-materialised, so a failing computation leaves the earlier contents in place.
+one. Each replacement is a new version folder inside the table's folder, so a
+failing write leaves the earlier contents in place.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bakeline.sources.tables import path_exists
 
 LOCAL_ROOT_KEY = "spark.bakeline.localWorkDir"
 
@@ -70,30 +72,40 @@ class TableStore:
             f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.location}'"
         )
 
+    def current(self, name: str) -> str | None:
+        """Folder of the newest complete version of a table, if there is one."""
+        if not path_exists(self.spark, self.path(name)):
+            return None
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        versions = sorted(str(f.getPath().toString()) for f in files.listStatus(folder) if f.isDirectory())
+        return next((v for v in reversed(versions) if path_exists(self.spark, f"{v}/_SUCCESS")), None)
+
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
-        return True
+        return self.current(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        found = self.current(name)
+        if found is None:
+            raise FileNotFoundError(f"no table {name} under {self.location}")
+        return self.spark.read.parquet(found)
 
-    def replace(self, df: DataFrame, name: str, materialise: bool = True) -> int:
+    def replace(self, df: DataFrame, name: str) -> int:
         """Replace table ``name`` with the rows of ``df``; return the row count.
 
-        With ``materialise`` the rows are first checkpointed to the shared
-        checkpoint folder. That computes every row before the old table is
-        touched and cuts the lineage, so ``df`` may itself read the table it
-        replaces. The row count is observed on the write itself.
-        """
-        if materialise:
-            ensure_checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
+        The rows go to a version folder of their own, which counts only once
+        the write is complete. Until then, and if it fails at any point,
+        readers get the version before; ``df`` may itself read that one.
+        Earlier versions stay, for a retention job to remove. In a namespace
+        known to the catalog the table can then be queried by name."""
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(self.path(name))
+        version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        observed.write.parquet(version)
+        if self.spark.catalog.databaseExists(self.namespace):
+            known = f"`{self.namespace}`.`{name}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {known}")
+            self.spark.sql(f"CREATE TABLE {known} USING parquet LOCATION '{version}'")
         return int(obs.get["rows"])
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
@@ -101,12 +113,3 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Overwrite only the partitions present in ``df``; others stay."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )

@@ -44,7 +44,7 @@ def batch_loader(folder: str):
 
     def load(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        lines = lines.persist()
+        lines = lines.dropDuplicates(["file_name", "line_no"]).persist()  # a file may land twice at once
         status = extracts.extract_load_status(lines)
         earlier = read_or_empty(spark, f"{folder}/status", STATUS_SCHEMA + ", batch_id bigint")
         done = earlier.where((F.col("status") == "loaded") & (F.col(BATCH) < batch_id)).select("file_name")

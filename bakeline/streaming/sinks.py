@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bakeline.sources.store import work_root
+from bakeline.sources.tables import path_exists
 
 BATCH = "batch_id"
 # Bumped whenever a stream's state or output layout changes, so a changed
@@ -40,10 +41,9 @@ def changelog_writer(path: str):
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or an empty frame when nothing was written yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
