@@ -88,7 +88,9 @@ def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: flo
     above it with a licence file; of several there, the best match counts,
     then the first name. Paths are split at slashes. Files without any licence
     have nulls, as have null texts and paths outside licensed directories.
-    Repeated rows get equal answers."""
+    Repeated rows get equal answers. Columns of these three names in the input
+    are replaced."""
+    files = files.drop("licence", "score", "inherited_from")
     own = pinned(own_licences(files, templates, least).drop("text"))
     name = F.regexp_extract("path", "[^/]*$", 0)
     folder = F.regexp_replace("path", "/?[^/]*$", "")

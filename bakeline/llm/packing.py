@@ -77,7 +77,8 @@ def best_fit(length: np.ndarray, capacity: int, documents_most: int, cost_most:
     attention cost. Longest first, it goes to the open bin whose residual
     capacities, as shares of the whole, have the largest dot product with the
     piece's needs weighted by scarcity, subtracted from their norm: the bin
-    that it fills best. It opens a new bin only if it fits none."""
+    that it fills best. It opens a new bin only if it fits none, so a piece
+    that is over a limit by itself stands alone."""
     limit = np.array([capacity, documents_most, cost_most], float)
     needs = np.stack([length, np.ones(len(length)), length.astype(float) ** 2], 1) / limit
     weight = needs.sum(0) / max(needs.sum(), 1e-12)

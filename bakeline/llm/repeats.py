@@ -238,9 +238,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
     kept_ is binary, as a cut may split a character, or else text without
     such characters. Strings are judged on the input and
     within texts; a null text is empty. Equal rows are two occurrences each."""
-    named = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(-1)).cast("bigint"), "key": F.xxhash64("doc_id", "text")})
-    spans = pinned(repeated_spans(named.select("doc", "key", "text"), length))
-    lists = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
+    named = docs.withColumns({"doc_of_": F.coalesce("doc_id", F.lit(-1)).cast("bigint"), "key_of_": F.xxhash64("doc_id", "text")})
+    spans = pinned(repeated_spans(named.select(F.col("doc_of_").alias("doc"), F.col("key_of_").alias("key"), "text"), length))
+    lists = spans.groupBy(F.col("doc").alias("doc_of_"), F.col("key").alias("key_of_")).agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +266,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
 
     place = docs.columns.index("text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    joined = named.join(lists, ["doc", "key"], "left").select(*docs.columns, "spans_")
+    joined = named.join(lists, ["doc_of_", "key_of_"], "left").select(*docs.columns, "spans_")
     return joined.mapInArrow(kept, f"{kinds}, n_bytes_ bigint, n_removed_ bigint, n_spans_ bigint, kept_ {'string' if as_text else 'binary'}")
 
 
