@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakeline.llm.shared import blocks, documents, pinned, utf8
+from bakeline.llm.shared import blocks, documents, few_rows, pinned, utf8
 from bakeline.llm.vectors import whole_groups
 
 LENGTH, ANCHOR = 400, 64
 #: Symbols that a string is read as, and bytes of text merged at once.
-SYMBOLS, TOGETHER = 4, 1 << 20
+SYMBOLS, TOGETHER = 4, 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256).astype(np.uint64)
 _PLACE = 22
@@ -159,7 +159,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             doc, key = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             raw, offsets = utf8(batch.column(2))
             found = []
-            for a, b in blocks(offsets, 1 << 19):
+            for a, b in blocks(offsets, 1 << 18):
                 size = int(offsets[b] - offsets[a])
                 step = (1 << _PLACE) - length  # a longer text goes in pieces that overlap
                 for at in range(0, max(size - length + 1, 1), step):
@@ -198,7 +198,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     judged = pinned(sorted_runs.mapInArrow(judge, "doc bigint, key bigint, anchor bigint, first int, last int, again boolean, compare boolean"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             raw, offsets = utf8(batch.column(2))
             lists = batch.column(3)
             row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
@@ -243,7 +243,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
     lists = spans.groupBy(F.col("doc").alias("doc_of_"), F.col("key").alias("key_of_")).agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             raw, offsets = utf8(batch.column(place))
             lists = batch.column(batch.num_columns - 1)
             n_removed, n_spans, texts = [], [], []

@@ -71,6 +71,13 @@ def blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, to hold less of their texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def sums_by_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets; an empty row gives 0."""
     out = np.zeros(len(offsets) - 1, np.float64)
