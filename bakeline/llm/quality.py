@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakeline.llm.shared import blocks, crc_fold, documents, sums_by_row, utf8
+from bakeline.llm.shared import blocks, crc_fold, documents, few_rows, sums_by_row, utf8
 
 #: log2 of the number of vectors that all features share.
 BITS = 17
@@ -118,7 +118,7 @@ def with_scores(docs: DataFrame, score: Callable[[pa.ChunkedArray], np.ndarray],
     """Add column ``name`` with the score of each row's whole text."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             column = pa.array(score(batch.column(place)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 

@@ -155,7 +155,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     and come more than once."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches, 2048):
             doc, key = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             raw, offsets = utf8(batch.column(2))
             found = []

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bakeline.llm.components import components
-from bakeline.llm.shared import documents, pinned, roots, utf8
+from bakeline.llm.shared import documents, few_rows, pinned, roots, utf8
 
 SEED = 42
 #: Groups up to this size are compared pair by pair, in blocks of this many pairs.
@@ -46,7 +46,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     long. Null texts count as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             raw, at = utf8(batch.column(place))
             data = raw.tobytes()
             found = np.fromiter((fingerprint(data[a:b], shingle) for a, b in zip(at[:-1].tolist(), at[1:].tolist())), np.uint64, len(at) - 1)
