@@ -16,7 +16,7 @@ Checks that need a missing table are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key
@@ -141,12 +141,11 @@ def _missing(spark, name: str) -> DataFrame:
 def data_quality_audit(tables: dict[str, DataFrame | None]) -> DataFrame:
     """Audit the star tables; a ``None`` entry is a missing table."""
     present = {n: df for n, df in tables.items() if df is not None}
-    spark = next(iter(present.values())).sparkSession if present else None
+    spark = next(iter(present.values())).sparkSession if present else SparkSession.active()
     parts: list[DataFrame] = []
     for name in ("state_log", "machines", "products", "target_speeds"):
         if name in tables and tables[name] is None:
-            if spark is not None:
-                parts.append(_missing(spark, name))
+            parts.append(_missing(spark, name))
         elif name == "state_log":
             parts.append(_log_stats_sections(present[name]))
         elif name in present:
