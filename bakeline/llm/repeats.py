@@ -2,8 +2,9 @@
 
 A string of ``length`` bytes is judged where its text is rarest to fall: its
 anchor is the short run of bytes inside it that hashes lowest. Equal strings
-have equal anchors, so only the surroundings of anchors that occur again are
-compared. They are compared by merging Burrows-Wheeler transforms.
+have equal anchors with equal surroundings on the longer side, so only texts
+around places where both occur again are compared. They are compared by
+merging Burrows-Wheeler transforms.
 """
 
 from __future__ import annotations
@@ -58,10 +59,12 @@ def _mixed(value: np.ndarray) -> np.ndarray:
 
 
 def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share an anchor.
+    """Runs of string starts that share an anchor and the side it lies on.
 
-    Returns row, first and last start within the row, the anchor's hash and a
-    digest of all bytes that the run's strings cover."""
+    Returns row, first and last start within the row, a hash of the anchor
+    with the bytes on its longer side that all the run's strings hold, and a
+    digest of all bytes that they cover. The side keeps a short passage that
+    is common everywhere from gathering all its surroundings at one key."""
     none = np.zeros(0, np.int64)
     if len(raw) < length:
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
@@ -78,15 +81,21 @@ def anchored_runs(raw: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
     inside = np.ones(count, bool)
     for end in offsets[1:-1]:  # strings never cross from one row into the next
         inside[max(0, end - length + 1) : end] = False
+    half = (length - ANCHOR) // 2
+    before = lowest - np.arange(count) > half
     edge = np.ones(count, bool)
-    edge[1:] = (lowest[1:] != lowest[:-1]) | (inside[1:] != inside[:-1])
+    edge[1:] = (lowest[1:] != lowest[:-1]) | (inside[1:] != inside[:-1]) | (before[1:] != before[:-1])
     first = np.flatnonzero(edge)
     last = np.concatenate([first[1:], [count]]) - 1
     first, last = first[inside[first]], last[inside[first]]
     row = np.searchsorted(offsets, first, "right") - 1
     # a run spans less than one string's length, so its outer strings cover it
     digest = _mixed(_mixed(strings[first]) * np.uint64(3) + strings[last] + (last - first).astype(np.uint64))
-    return row, first - offsets[row], last - offsets[row], _mixed(anchors[lowest[first]]), digest
+    held = lowest[first] - half * before[first]
+    around = np.zeros(len(first), np.uint64)
+    for step in (*range(0, half, ANCHOR), half):
+        around = _mixed(around * np.uint64(3) + anchors[held + step])
+    return row, first - offsets[row], last - offsets[row], around, digest
 
 
 def repeated_starts(raw: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -212,7 +221,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(slices[some], pa.binary())], names=["anchor", "doc", "key", "first", "bytes"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, "anchor", TOGETHER // (length + length // 2)):
+        for table, _ in whole_groups(few_rows(batches), "anchor", TOGETHER // (length + length // 2)):
             texts = table.column("bytes").combine_chunks().cast(pa.large_binary())
             _, where, data = texts.buffers()
             where = np.frombuffer(where, np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -40,22 +40,27 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int = 1 << 15) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup sorted batches so that no key's rows are split.
 
-    Yields tables of about ``size`` rows with the offsets of their groups."""
+    Yields tables of about ``size`` rows with the offsets of their groups. A
+    larger group is looked at again only once its rows have doubled."""
 
     def cut(table: pa.Table) -> np.ndarray:
         keys = table.column(key).to_numpy()
         return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
     held: list[pa.RecordBatch] = []
+    rows, enough = 0, size
     for batch in batches:
         if batch.num_rows:
             held.append(batch)
-        if sum(x.num_rows for x in held) >= size:
+            rows += batch.num_rows
+        if rows >= enough:
             table = pa.Table.from_batches(held)
             at = cut(table)
             if len(at) > 2:
                 yield table.slice(0, at[-2]), at[:-1]
             held = table.slice(at[-2]).combine_chunks().to_batches()
+            rows = sum(x.num_rows for x in held)
+            enough = max(size, 2 * rows)
     if held:
         table = pa.Table.from_batches(held)
         yield table, cut(table)
