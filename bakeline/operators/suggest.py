@@ -1,18 +1,17 @@
 """Closest dimension name for each orphan machine name.
 
-Exact nearest neighbour under Levenshtein distance without comparing every
-orphan with every dimension name. If two strings are within distance d, some
-string obtained by deleting at most d characters from each is common to
-both. Candidates are therefore pairs that share a deletion variant, found by
-an equi-join on the variant. Levels deepen one deletion at a time: at level
-d an orphan is settled once its best candidate is within d, because every
-name within d is then among its candidates. Only unsettled orphans go on to
-the next level, and the loop always ends (at the length of the longest name
-every pair shares the empty variant).
+Exact nearest neighbour under Levenshtein distance. If two names are within
+distance d, and one is cut into d + 1 pieces, some piece stands unchanged in
+the other. Candidates are therefore pairs that share a piece, found by an
+equi-join. An orphan is settled once its best candidate is within d; the rest
+go on with about twice the distance. The number of pieces grows with a name's
+length only, and the loop ends once d reaches the length of the longest name.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +20,37 @@ from bakeline.operators.quality import orphan_machines
 from bakeline.sources.store import ensure_checkpoint_dir
 
 
-def _delete_one(variants: DataFrame, key: str) -> DataFrame:
-    """Add every variant with one more character deleted."""
-    v = F.col("variant")
-    n = F.char_length(v)
-    dels = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: F.concat(F.substring(v, F.lit(1), i), F.substring(v, i + 2, F.lit(1 << 20))),
-    )
-    more = variants.where(n > 0).select(key, F.explode(dels).alias("variant"))
-    return variants.unionByName(more).distinct()
+def _pieces(names: DataFrame, distance: int) -> DataFrame:
+    """Cut each candidate into ``distance + 1`` equal pieces, less a rest."""
+    size = F.floor(F.char_length("cand") / (distance + 1)).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), F.lit(distance)), lambda i: F.substring(F.col("cand"), i * size + 1, size))
+    return names.select("cand", F.explode(F.array_distinct(cut)).alias("piece"))
+
+
+def _parts(names: DataFrame, distance: int) -> DataFrame:
+    """All parts of each orphan as long as pieces of names within ``distance``."""
+    n = F.char_length("orphan")
+    shortest = F.floor(F.greatest(n - distance, F.lit(0)) / (distance + 1)).cast("int")
+    longest = F.floor((n + distance) / (distance + 1)).cast("int")
+
+    def of_size(size):
+        starts = F.sequence(F.lit(1), F.greatest(n - size, F.lit(0)) + 1)
+        return F.transform(starts, lambda at: F.substring(F.col("orphan"), at, size))
+
+    parts = F.flatten(F.transform(F.sequence(shortest, longest), of_size))
+    return names.select("orphan", F.explode(F.array_distinct(parts)).alias("piece"))
 
 
 def orphan_name_suggestions(log: DataFrame, machines: DataFrame) -> DataFrame:
     """For each non-null orphan machine key: nearest dimension key and distance."""
-    spark = log.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(log.sparkSession)
     orphans = (
         orphan_machines(log, machines)
         .where(F.col("machine").isNotNull())
         .select(F.col("machine").alias("orphan"), "log_rows")
         .checkpoint()
     )
-    dim = machines.select(norm_key("machine_name").alias("cand")).where(F.col("cand").isNotNull()).distinct()
+    dim = machines.select(norm_key("machine_name").alias("cand")).where(F.col("cand").isNotNull()).distinct().checkpoint()
     if dim.isEmpty() or orphans.isEmpty():
         return orphans.select(
             "orphan",
@@ -51,30 +58,19 @@ def orphan_name_suggestions(log: DataFrame, machines: DataFrame) -> DataFrame:
             F.lit(None).cast("int").alias("distance"),
             "log_rows",
         )
-    pending = orphans.select("orphan")
-    ov = pending.select("orphan", F.col("orphan").alias("variant"))
-    dv = dim.select("cand", F.col("cand").alias("variant"))
-    settled = []
-    d = 0
-    while True:
-        pairs = ov.join(dv, "variant").select("orphan", "cand").distinct()
-        best = pairs.groupBy("orphan").agg(
-            F.min(F.struct(F.levenshtein("orphan", "cand").alias("distance"), F.col("cand"))).alias("b")
+    pending, settled, d = orphans.select("orphan"), [], 1
+    while not pending.isEmpty():
+        near = _parts(pending, d).join(_pieces(dim, d), "piece").select(
+            "orphan", F.struct(F.levenshtein("orphan", "cand").alias("distance"), "cand").alias("near")
         )
-        ok = best.where(F.col("b.distance") <= d).select(
-            "orphan", F.col("b.cand").alias("suggestion"), F.col("b.distance").cast("int").alias("distance")
-        ).checkpoint()
-        settled.append(ok)
-        pending = pending.join(ok, "orphan", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        d += 1
-        ov = _delete_one(ov.join(pending, "orphan", "left_semi"), "orphan").checkpoint()
-        dv = _delete_one(dv, "cand").checkpoint()
-    found = settled[0]
-    for s in settled[1:]:
-        found = found.unionByName(s)
-    return orphans.join(found, "orphan", "left").select("orphan", "suggestion", "distance", "log_rows")
+        best = near.where(F.col("near.distance") <= d).groupBy("orphan").agg(F.min("near").alias("near")).checkpoint()
+        settled.append(best)
+        pending = pending.join(best, "orphan", "left_anti").checkpoint()
+        d = 2 * d + 1
+    found = reduce(DataFrame.unionByName, settled)
+    return orphans.join(found, "orphan").select(
+        "orphan", F.col("near.cand").alias("suggestion"), F.col("near.distance").cast("int").alias("distance"), "log_rows"
+    )
 
 
 # Oracle SQL: the brute-force definition, comparing every orphan with every
