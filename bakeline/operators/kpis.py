@@ -375,14 +375,34 @@ def machine_daily_oee(log: DataFrame, targets: DataFrame) -> DataFrame:
     """
     names = {"machine": "machine"}
     p = target_partials(log, targets, names, by={"day": F.to_date("start_date_time")})
-    m = _merge(p, names, ["day"], ["run_expected"])
+    return _oee_of(_merge(p, names, ["day"], ["run_expected"]), "machine", "day")
+
+
+def line_oee(log: DataFrame, machine_lines: DataFrame, targets: DataFrame) -> DataFrame:
+    """Availability, performance on run time, quality and OEE per line and day.
+
+    A machine listed under several lines counts for the first of them in
+    code-point order; rows of machines without a line form a null line.
+    """
+    lines = (
+        machine_lines.groupBy(norm_key("machine_name").alias("_lm"))
+        .agg(F.min(norm_key("line_name")).alias("line"))
+        .where(F.col("_lm").isNotNull())
+    )
+    placed = log.join(lines, norm_key("machine") == F.col("_lm"), "left")
+    names = {"line": "line"}
+    p = target_partials(placed, targets, names, by={"day": F.to_date("start_date_time")})
+    return _oee_of(_merge(p, names, ["day"], ["run_expected"]), "line", "day")
+
+
+def _oee_of(sums: DataFrame, *keys: str) -> DataFrame:
+    """The three OEE ratios and their product from merged sums."""
 
     def ratio(a: Column, b: Column) -> Column:
         return F.when(b != 0, a.cast("double") / b.cast("double"))
 
-    out = m.select(
-        "machine",
-        "day",
+    out = sums.select(
+        *keys,
         ratio(F.col("run_only_min"), F.col("planned_min")).alias("availability"),
         ratio(F.col("total_output"), F.col("run_expected")).alias("performance"),
         ratio(F.col("good_output"), F.col("total_output")).alias("quality"),
@@ -727,6 +747,18 @@ l AS (SELECT k, min(sp) AS machine FROM d GROUP BY k)
 SELECT l.machine, r.rank::INTEGER AS rank, r.state, r.start_date_time, r.duration
 FROM r JOIN l ON l.k IS NOT DISTINCT FROM r.k WHERE r.rank <= 3
 """, "machine")
+LINE_OEE_SQL = f"""
+WITH lines AS (SELECT {_nk('machine_name')} AS k, min({_nk('line_name')}) AS line FROM machine_lines GROUP BY 1),
+g AS (
+  SELECT line, start_date_time::DATE AS day, {_sum_if(_PLANNED)} AS planned, {_sum_if(_RUN)} AS run,
+         sum(total_biscuits_made) AS total, sum(good_made_biscuits) AS good,
+         {_sum_if(_RUN, "duration * coalesce(tgt, 0) / 60.0")} AS run_expected
+  FROM ({_JOINED}) j LEFT JOIN lines ON lines.k = {_nk('j.machine')} GROUP BY line, start_date_time::DATE)
+SELECT line, day, run / nullif(planned, 0) AS availability, total / nullif(run_expected, 0) AS performance,
+       good::DOUBLE / nullif(total, 0)::DOUBLE AS quality,
+       (run / nullif(planned, 0)) * (total / nullif(run_expected, 0)) * (good::DOUBLE / nullif(total, 0)::DOUBLE) AS oee
+FROM g
+"""
 MACHINE_DAILY_OEE_SQL = log_labelled(f"""
 WITH g AS (
   SELECT min({_tr('machine')}) AS machine, start_date_time::DATE AS day,

@@ -289,6 +289,11 @@ def machine_shift_kpis(spark, data_dir):
     return kpis.machine_shift_kpis(*_t(spark, data_dir, "state_log", "target_speeds"))
 
 
+def line_oee(spark, data_dir):
+    """Availability, performance, quality and OEE per production line and day."""
+    return kpis.line_oee(*_t(spark, data_dir, "state_log", "machine_lines", "target_speeds"))
+
+
 def machine_daily_oee(spark, data_dir):
     """Availability, performance, quality and OEE per machine and start day."""
     return kpis.machine_daily_oee(*_t(spark, data_dir, "state_log", "target_speeds"))
@@ -421,26 +426,35 @@ def quarantine_bad_extract_lines(spark: SparkSession, data_dir: str, store: Tabl
     return store.read("extract_quarantine")
 
 
+def _dimension(spark: SparkSession, data_dir: str, name: str, store: TableStore | None) -> DataFrame:
+    """A dimension as the caller's store holds it, else as the data folder does."""
+    return store.read(name) if store and store.exists(name) else read_table(spark, data_dir, name)
+
+
+def _replace_dimension(merged: DataFrame, name: str, store: TableStore) -> DataFrame:
+    """Write where each merged row came from, then replace the dimension."""
+    store.replace(merged, f"{name}_sources")
+    merged = store.read(f"{name}_sources")
+    store.replace(merged.drop("source"), name)
+    return merged
+
+
 def merge_machine_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The machine dimension upserted from loaded machine files; writes it."""
     lines = _lines(spark, data_dir)
-    store = store or TableStore(spark)
     merged = merge.merge_machine_extracts(
-        read_table(spark, data_dir, "machines"), extracts.loaded_rows(lines, "machines")
+        _dimension(spark, data_dir, "machines", store), extracts.loaded_rows(lines, "machines")
     )
-    store.replace(merged, "machines_merged")
-    return store.read("machines_merged")
+    return _replace_dimension(merged, "machines", store or TableStore(spark, namespace="dimensions"))
 
 
 def merge_target_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Target speeds upserted from loaded target files; writes them."""
     lines = _lines(spark, data_dir)
-    store = store or TableStore(spark)
     merged = merge.merge_target_extracts(
-        read_table(spark, data_dir, "target_speeds"), extracts.loaded_rows(lines, "target_speeds")
+        _dimension(spark, data_dir, "target_speeds", store), extracts.loaded_rows(lines, "target_speeds")
     )
-    store.replace(merged, "target_speeds_merged")
-    return store.read("target_speeds_merged")
+    return _replace_dimension(merged, "target_speeds", store or TableStore(spark, namespace="dimensions"))
 
 
 def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

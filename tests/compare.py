@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("state_log", "machines", "products", "target_speeds", "extract_lines")
+TABLES = ("state_log", "machines", "machine_lines", "products", "target_speeds", "extract_lines")
 
 
 def duck(data_dir: str):

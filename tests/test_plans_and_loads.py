@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bakeline.functions import tokens
 from bakeline.operators import cleaning, kpis, rules
+from bakeline.operators.suggest import orphan_name_suggestions
 from bakeline.plans import audit, jobs, refresh
 from bakeline.sources import extracts, merge
 from bakeline.sources.store import TableStore
@@ -132,6 +133,26 @@ def test_machine_merge_is_idempotent(spark, small_dir):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_merges_replace_the_dimension_of_a_store(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for name, job in (("machines", jobs.merge_machine_extracts), ("target_speeds", jobs.merge_target_extracts)):
+        columns = read_table(spark, small_dir, name).columns
+        first = job(spark, small_dir, store).select(*columns).collect()
+        assert store.read(name).columns == columns
+        job(spark, small_dir, store)
+        assert sorted(first, key=str) == sorted(store.read(name).collect(), key=str)
+
+
+def test_suggestion_for_a_name_unlike_any_other(spark):
+    log = spark.createDataFrame([("Oven Line 1",), ("",), ("mixr a",)], "machine string")
+    machines = spark.createDataFrame([("Dough Mixer 12",), ("Mixer A",), ("Case Packer",), (None,)], "machine_name string")
+    found = orphan_name_suggestions(log, machines).select("orphan", "distance", "suggestion").collect()
+    names = machines.select(F.lower("machine_name").alias("name")).dropna()
+    pairs = log.select(F.lower("machine").alias("orphan")).crossJoin(names)
+    nearest = pairs.groupBy("orphan").agg(F.min(F.struct(F.levenshtein("orphan", "name"), "name")).alias("n")).collect()
+    assert sorted(found) == sorted((r.orphan, *r.n) for r in nearest)
+
+
 def test_audit_reports_missing_table(spark, small_dir):
     tables = {n: read_table(spark, small_dir, n) for n in ("state_log", "machines", "products")}
     tables["target_speeds"] = None
