@@ -60,6 +60,13 @@ TARGETS_SCHEMA = T.StructType(
     ]
 )
 
+MACHINE_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("machine_name", T.StringType()),
+        T.StructField("line_name", T.StringType()),
+    ]
+)
+
 EXTRACT_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -71,6 +78,7 @@ EXTRACT_LINES_SCHEMA = T.StructType(
 SCHEMAS = {
     "state_log": LOG_SCHEMA,
     "machines": MACHINES_SCHEMA,
+    "machine_lines": MACHINE_LINES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "target_speeds": TARGETS_SCHEMA,
     "extract_lines": EXTRACT_LINES_SCHEMA,
