@@ -163,14 +163,16 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
 def near_groups(docs: DataFrame, distance: int = 3) -> DataFrame:
     """Group of each distinct fingerprint of ``docs`` (doc_id, fingerprint_).
 
-    Returns fingerprint_ and component_id, the smallest doc_id in reach over
-    links of at most ``distance`` differing bits."""
+    Returns fingerprint_, root and component_id. Two fingerprints have the same
+    root exactly if links of at most ``distance`` differing bits connect them.
+    The component_id is the group's smallest doc_id: null if it has none, and
+    not unique where groups share a doc_id."""
     distinct = pinned(docs.groupBy("fingerprint_").agg(F.min("doc_id").alias("first")))
     linked = components(fingerprint_links(distinct.select("fingerprint_"), distance))
     rooted = distinct.join(linked.withColumnRenamed("node", "fingerprint_"), "fingerprint_", "left")
     rooted = pinned(rooted.select("fingerprint_", "first", F.coalesce("root", "fingerprint_").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rooted.join(least, "root").select("fingerprint_", "component_id")
+    return rooted.join(least, "root").select("fingerprint_", "root", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,5 +193,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Da
     key = F.struct(F.isnull("doc_id").alias("none"), "doc_id", F.xxhash64("text", "source").alias("digest"), F.monotonically_increasing_id().alias("row"))
     marked = pinned(with_fingerprints(docs, shingle).withColumn("key_", key))
     grouped = marked.select("doc_id", "fingerprint_", "key_")
-    chosen = grouped.join(near_groups(grouped, distance), "fingerprint_").groupBy("component_id").agg(F.min("key_").alias("key_"))
+    chosen = grouped.join(near_groups(grouped, distance), "fingerprint_").groupBy("root").agg(F.min("key_").alias("key_"))
     return marked.join(chosen.select("key_"), "key_", "left_semi").select(*docs.columns)

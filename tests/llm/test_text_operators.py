@@ -90,6 +90,15 @@ def test_fingerprints_and_groups(spark, docs):
     assert simhash.keep_one_of_each(docs).count() == simhash.near_groups(marked).select("component_id").distinct().count()
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(12)]
+    ids = [None] * 5 + [7] * 4 + [1, 2, 3]
+    rows = [(i, t, "s") for i, t in zip(ids, texts)]
+    table = spark.createDataFrame(rows + rows, "doc_id long, text string, source string")
+    assert Counter(tuple(r) for r in simhash.keep_one_of_each(table).collect()) == Counter(rows)
+
+
 def test_near_fingerprints_by_brute_force(spark, monkeypatch):
     draw = random.Random(2)
     marks = [draw.getrandbits(64) for _ in range(40)]
