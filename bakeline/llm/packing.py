@@ -25,12 +25,18 @@ def token_bytes(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, byt
     """Ids of each UTF-8 text as little-endian unsigned 32-bit numbers.
 
     The tokenizer must lower-case, drop white space and never join across it.
-    So texts are lower-cased (unless a special token's mark would change) and
-    split, and ``known`` keeps each word's ids: only new words are encoded,
-    those of letters only once, with or without a comma or full stop."""
-    split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+    So texts are split, and ``known`` keeps each word's ids: only new words are
+    encoded. ASCII words are lower-cased first (unless a special token's mark
+    would change), and those of letters are encoded only once, with or without
+    a comma or full stop. Other words are encoded as they stand: lower-casing
+    or cutting them can change how the tokenizer composes their characters."""
+    split = [
+        text.split() if b"<|" in text else text.lower().split() if text.isascii()
+        else [word.lower() if word.isascii() else word for word in text.split()]
+        for text in texts
+    ]
     met = set().union(*split).difference(known)
-    closed = {word for word in met if word[-1] in b".," and word[:-1].decode().isalpha()}
+    closed = {word for word in met if word[-1] in b".," and word[:-1].isalpha()}
     new = list((met - closed | {word[:-1] for word in closed} | {b".", b","}).difference(known))
     for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
         known[word] = array("I", found.ids).tobytes()

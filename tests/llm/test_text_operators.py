@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bakeline.llm import chat, licences, mixing, packing, quality, repeats, simhash, toxicity
@@ -141,6 +142,15 @@ def test_packing_fills_sequences(docs):
     assert got.sequence_id.nunique() <= 1.05 * got.length.sum() / 256 + 1
 
 
+def test_ids_equal_those_of_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts with capitals and marks that change when lower-cased or cut.
+    texts = ["BELED\u0130YES\u0130. Beled\u0130,", "H\u0331 H\u0331, xH\u0331.", "Plain words, plain. PLAIN Words", "\u00c9COLE, \u00e9cole. \u0394\u03a3. \u03a3, \u1e9e.", "a\u00a0B. \u0301x <|endoftext|> <|EndOfText|> I\u0307.", "don't. It'S, 3.5, \u4e2d\u6587."]
+    texts += [r[1] or "" for r in corpus()]
+    got = packing.token_bytes(tokenizer, [t.encode() for t in texts], {})
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_fit_keeps_every_capacity():
     length = np.random.default_rng(1).integers(1, 71, 500)
     bins, _ = packing.best_fit(length, 100, 3, 5000.0)
