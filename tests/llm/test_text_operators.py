@@ -163,6 +163,25 @@ def test_licences_pass_down_the_tree(spark):
     assert Counter(got) == Counter([("a/LICENSE", "MIT", None), ("a/b/c.py", "MIT", "a"), ("a/b/c.py", "MIT", "a"), ("a/b/d.py", "CC-BY-NC-4.0", None), ("e/f.py", None, None), (None, None, None)])
 
 
+def test_licences_by_full_texts_and_headers(spark):
+    full = {name: text for name, text in reversed(licences.known_texts())}
+    apache = "".join(f"# {line}\n" for line in licences.HEADERS["Apache-2.0"].splitlines())
+    # Made-up files around real licence texts.
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 A. Name\n\n" + text, name) for name, text in full.items()]
+    rows += [(f"{name}/src/code.py", "x = 1", name) for name in full]
+    rows += [("a.py", f"#!/bin/python\n# Copyright 2021 B. Name\n#\n{apache}import os\nprint(os.name)\n", "Apache-2.0"), ("b.txt", "one two", None)]
+    got = {r.path: r.licence for r in licences.licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert got == {path: name for path, _, name in rows}
+
+
+def test_licence_statement_among_many_files(spark):
+    # Made-up files: common words weigh little, however many files there are.
+    rows = [("a.txt", "This project is released under the MIT License.")]
+    rows += [(f"{i}.txt", "this project is permitted" if i % 2 else "admit that this is the project") for i in range(20_000)]
+    got = licences.licences(spark.createDataFrame(rows, "path string, text string")).where("licence is not null").collect()
+    assert [(r.path, r.licence) for r in got] == [("a.txt", "MIT")]
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.score_quality, "quality", 0.95), (toxicity.score_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, small_dir, job, label, least):
     data = os.path.join(os.path.dirname(small_dir), "sf0.01")
