@@ -16,9 +16,6 @@ from bakeline.llm.vectors import embeddings, matrix, usable, whole_groups
 
 #: Members that a bucket should have, and may have before tasks share it.
 BUCKET, LARGEST = 48, 4096
-#: Chance that a pair right at the threshold shares no bucket, and how many
-#: standard errors below the threshold an estimate still gets recomputed.
-MISS, ERRORS = 1e-4, 5.0
 
 
 def rotation(size: int, bits: int, seed: int = 11) -> np.ndarray:
@@ -27,28 +24,35 @@ def rotation(size: int, bits: int, seed: int = 11) -> np.ndarray:
     return np.concatenate([np.linalg.qr(draw.normal(size=(size, size)))[0] for _ in range(math.ceil(bits / size))], 1)
 
 
+def miss_chance(count: int) -> float:
+    """Chance allowed for losing a pair right at the threshold, by the number
+    of vectors: so small that of all their pairs less than one is lost, even if
+    every pair is that near."""
+    return 1 / max(100, count) ** 2
+
+
 def buckets_for(count: int, threshold: float) -> tuple[int, int]:
     """Bits of a bucket's key and number of tables, by the number of vectors.
 
     A bit differs with the angle's share of a half turn, so ``threshold``
-    fixes how many tables it takes to miss a pair with chance ``MISS``."""
+    fixes how many tables it takes to keep to ``miss_chance``."""
     bits = int(np.clip(round(math.log2(max(2, count) / BUCKET)), 4, 30))
     same = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISS) / math.log(1 - same))
+    return bits, math.ceil(math.log(miss_chance(count)) / math.log(1 - same))
 
 
-def close_pairs(x: np.ndarray, codes: np.ndarray, turned: np.ndarray, side: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(x: np.ndarray, codes: np.ndarray, turned: np.ndarray, side: np.ndarray, threshold: float, errors: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of unit vectors with a cosine of ``threshold`` or more.
 
     A code holds the signs of the rotated vector. Its product with another
     rotated vector, divided by the stored factor (its product with its own),
     is an unbiased estimate of their inner product. Only pairs whose estimate
-    is within the error bound are recomputed, in double precision. With two
-    sides, pairs go from one to the other."""
+    is at most ``errors`` standard errors below the threshold are recomputed,
+    in double precision. With two sides, pairs go from one to the other."""
     factor = (codes * turned).sum(1)
     cosine = factor / np.sqrt(codes.shape[1] * (turned**2).sum(1))
     spread = math.sqrt(1 - threshold**2) * np.sqrt(1 - cosine**2) / cosine / math.sqrt(codes.shape[1] - 1)
-    bound = threshold - ERRORS * spread
+    bound = threshold - errors * spread
     found = []
     for at in range(0, len(x), 512):
         estimate = codes[at : at + 512] @ turned[at:].T / factor[at : at + 512, None]
@@ -70,7 +74,9 @@ def vector_links(classes: DataFrame, threshold: float) -> DataFrame:
     are dealt to several tasks, each comparing two parts of them."""
     first = classes.select("embedding").first()
     size = len(first[0]) if first else 1
-    bits, tables = buckets_for(classes.count(), threshold)
+    count = classes.count()
+    bits, tables = buckets_for(count, threshold)
+    errors = math.sqrt(-2 * math.log(miss_chance(count)))  # a normal error is larger with half that chance at most
     turn = rotation(size, max(bits * tables, 4 * size))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +106,7 @@ def vector_links(classes: DataFrame, threshold: float) -> DataFrame:
             for i, j in zip(at[:-1].tolist(), at[1:].tolist()):
                 if j - i < 2:
                     continue
-                a, b = close_pairs(x[i:j], codes[i:j], turned[i:j], side[i:j], threshold)
+                a, b = close_pairs(x[i:j], codes[i:j], turned[i:j], side[i:j], threshold, errors)
                 if place[i]:
                     new = ~(keys[i + a, : place[i]] == keys[i + b, : place[i]]).any(1)
                     a, b = a[new], b[new]
@@ -122,9 +128,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     ``vectors`` has vec_id and embedding. Two rows are linked if their cosine
     is ``threshold`` or more; equal vectors are compared once. Vectors that
     ``usable`` leaves out link with nothing. The smallest vec_id in reach
-    names the component, and its rows are kept. A pair right at the threshold
-    is missed with chance ``MISS``, a closer one less often; none below it is
-    linked."""
+    names the component, and its rows are kept. Less than one link is expected
+    to be lost among all vectors (see ``miss_chance``); no pair below the
+    threshold is linked."""
     vectors = vectors.select("vec_id", "embedding")
     classes = usable(vectors).groupBy("embedding").agg(F.count("*").alias("n_rows"), F.min("vec_id").alias("first"))
     classes = pinned(classes.withColumn("row", F.monotonically_increasing_id()))

@@ -42,6 +42,13 @@ def test_links_by_brute_force(spark, points, monkeypatch):
         assert (got.loc[range(9001, 9007)].n_links == 0).all() and got.loc[range(9001, 9007)].kept.all()
 
 
+@pytest.mark.parametrize("count", [1_000, 1_000_000, 1_000_000_000])
+def test_less_than_one_link_is_lost(count):
+    bits, tables = vector_copies.buckets_for(count, 0.95)
+    shared = (1 - np.arccos(0.95) / np.pi) ** bits
+    assert (1 - shared) ** tables * count * (count - 1) / 2 < 1
+
+
 def test_search_recall(spark, points):
     rows = pinned(usable(table(spark, points)).withColumn("row", F.monotonically_increasing_id()))
     got = neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), 20).toPandas()
