@@ -30,52 +30,48 @@ def daily_downtime(log: DataFrame) -> DataFrame:
     ).withColumn("downtime_min", F.coalesce(F.col("downtime_min"), F.lit(0.0)))
 
 
-def downtime_forecast(log: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
+def downtime_forecast(log: DataFrame, horizon: int = 7, half_life_days: float = 56.0, least_days: int = 28) -> DataFrame:
     """Forecast each machine's daily downtime minutes for ``horizon`` days.
 
-    Method: over the machine's last ``window_days`` calendar days (days
-    without rows count as zero downtime), fit a least-squares line, built
-    from per-machine sums, then scale by a day-of-week factor (the
-    machine's mean downtime on that weekday over the window, divided by its
-    overall mean). Forecasts are clipped at zero. ``fitted_days`` is the
-    number of logged days in the window.
+    Method: over all calendar days from the machine's first logged day to its
+    last (``least_days`` of them at least; days without rows count as zero
+    downtime), fit a weighted least-squares line, then scale by a day-of-week
+    factor (the machine's weighted mean downtime on that weekday, divided by
+    its overall one). A day's weight halves with every ``half_life_days`` of
+    age. Forecasts are clipped at zero. ``fitted_days`` is the number of
+    logged days.
     """
     ensure_checkpoint_dir(log.sparkSession)
-    # One row per machine-day, used three times below: materialised once.
+    # One row per machine-day, used twice below: materialised once.
     daily = daily_downtime(log).checkpoint()
-    last = daily.groupBy("_machine_key").agg(F.max("day").alias("_last"))
-    d = daily.join(last, daily["_machine_key"].eqNullSafe(last["_machine_key"]), "inner").drop(last["_machine_key"])
-    x = F.datediff(F.col("day"), F.col("_last")).cast("double")
-    recent = d.where(x > -window_days).withColumn("_x", x)
-    n = float(window_days)
-    # Sums over the window; days without rows contribute x with y = 0.
-    xs = [float(-i) for i in range(window_days)]
-    sx, sxx = sum(xs), sum(v * v for v in xs)
-    fit = recent.groupBy("_machine_key").agg(
-        F.min("machine").alias("machine"),
-        F.max("_last").alias("_last"),
-        F.count(F.lit(1)).alias("fitted_days"),
-        F.sum("downtime_min").alias("_sy"),
-        F.sum(F.col("_x") * F.col("downtime_min")).alias("_sxy"),
+    span = daily.groupBy("_machine_key").agg(F.min("machine").alias("machine"), F.min("day").alias("_first"), F.max("day").alias("_last"))
+    start = F.least("_first", F.date_sub("_last", least_days - 1))
+    calendar = span.select("_machine_key", F.explode(F.sequence(start, F.col("_last"))).alias("day"), F.lit(0.0).alias("_y"), F.lit(1).alias("_n"))
+    logged = daily.select("_machine_key", "day", F.col("downtime_min").alias("_y"), F.lit(0).alias("_n"))
+    ends = span.select(F.col("_machine_key").alias("_k"), "machine", "_last")
+    d = calendar.union(logged).join(ends, F.col("_machine_key").eqNullSafe(F.col("_k")))
+    x = F.datediff("day", "_last").cast("double")
+    w = F.pow(F.lit(0.5), -x / half_life_days)
+    # Calendar rows carry the weights of all days, logged rows the minutes.
+    by_weekday = d.groupBy("_machine_key", "machine", "_last", F.dayofweek("day").alias("_dow")).agg(
+        F.sum(1 - F.col("_n")).alias("_days"),
+        F.sum(w * F.col("_n")).alias("_w"),
+        F.sum(w * x * F.col("_n")).alias("_wx"),
+        F.sum(w * x * x * F.col("_n")).alias("_wxx"),
+        F.sum(w * F.col("_y")).alias("_wy"),
+        F.sum(w * x * F.col("_y")).alias("_wxy"),
     )
-    slope = (n * F.col("_sxy") - sx * F.col("_sy")) / (n * sxx - sx * sx)
-    intercept = (F.col("_sy") - slope * sx) / n
-    fit = fit.withColumn("_slope", slope).withColumn("_icpt", intercept).withColumn("_mean", F.col("_sy") / n)
-    wd = recent.groupBy("_machine_key", F.dayofweek("day").alias("_dow")).agg(F.sum("downtime_min").alias("_wsum"))
-    future = fit.select(
-        "_machine_key", "machine", "_last", "fitted_days", "_slope", "_icpt", "_mean",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"),
-    ).withColumn("forecast_day", F.date_add(F.col("_last"), F.col("_h"))).withColumn(
-        "_dow", F.dayofweek("forecast_day")
+    fit = by_weekday.groupBy("_machine_key", "machine", "_last").agg(
+        F.sum("_days").alias("fitted_days"),
+        *[F.sum(c).alias(c) for c in ("_w", "_wx", "_wxx", "_wy", "_wxy")],
+        F.map_from_entries(F.collect_list(F.struct("_dow", F.col("_wy") / F.col("_w")))).alias("_means"),
     )
-    weeks = window_days / 7.0
-    wd = wd.withColumnsRenamed({"_machine_key": "_wk", "_dow": "_wdow"})
-    j = future.join(wd, F.col("_machine_key").eqNullSafe(F.col("_wk")) & (F.col("_dow") == F.col("_wdow")), "left")
-    factor = F.when(
-        F.col("_mean") > 0, F.coalesce(F.col("_wsum"), F.lit(0.0)) / weeks / F.col("_mean")
-    ).otherwise(F.lit(1.0))
-    trend = F.col("_icpt") + F.col("_slope") * F.col("_h").cast("double")
-    return j.select(
+    slope = (F.col("_w") * F.col("_wxy") - F.col("_wx") * F.col("_wy")) / (F.col("_w") * F.col("_wxx") - F.col("_wx") * F.col("_wx"))
+    fit = fit.withColumn("_slope", slope).withColumn("_mean", F.col("_wy") / F.col("_w"))
+    future = fit.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("forecast_day", F.date_add("_last", F.col("_h")))
+    factor = F.when(F.col("_mean") > 0, F.element_at("_means", F.dayofweek("forecast_day")) / F.col("_mean")).otherwise(F.lit(1.0))
+    trend = F.col("_mean") + F.col("_slope") * (F.col("_h") - F.col("_wx") / F.col("_w"))
+    return future.select(
         "machine",
         "forecast_day",
         F.greatest(trend * factor, F.lit(0.0)).alias("downtime_min_forecast"),

@@ -130,6 +130,26 @@ def test_forecast_beats_zero_on_held_out_week(spark, mid_dir):
     assert mae < mae_zero
 
 
+def test_forecast_uses_the_whole_history(spark):
+    from bakeline.sources.tables import LOG_SCHEMA
+
+    # Made-up log of a year: the machines differ only in its first eleven months.
+    rows = []
+    for day in pd.date_range("2023-01-01", "2023-12-31"):
+        for machine, early in (("calm", 10.0), ("busy", 90.0), (None, 90.0)):
+            minutes = early if day < pd.Timestamp("2023-12-01") else 50.0
+            rows.append((machine, day.to_pydatetime(), None, minutes, 1, 1, "PM (Maintenance)", "P"))
+    got = analytics.downtime_forecast(spark.createDataFrame(rows, LOG_SCHEMA)).toPandas()
+    assert len(got) == 21 and (got.fitted_days == 365).all()
+    trend = {m: g.trend_min_per_day.iloc[0] for m, g in got.groupby(got.machine.fillna("none"))}
+    assert trend["calm"] > 0.1 and trend["busy"] < -0.1 and np.isclose(trend["none"], trend["busy"])
+
+    x = np.arange(-364, 1)
+    y = np.where(x < -30, 10.0, 50.0)
+    slope = np.polyfit(x, y, 1, w=np.sqrt(0.5 ** (-x / 56)))[0]
+    assert np.isclose(trend["calm"], slope)
+
+
 def test_anomaly_flags_follow_robust_z(spark, odd_dir):
     log = read_table(spark, odd_dir, "state_log")
     targets = read_table(spark, odd_dir, "target_speeds")
