@@ -35,12 +35,22 @@ def text_part(text: Column) -> Column:
     )
 
 
-def _shown(part: Column) -> Column:
-    """What a part puts into the turn: its escaped text or its placeholder."""
-    out = F.coalesce(escaped(part["text"]), F.lit(""))
-    for kind, (mark, _) in ATTACHMENTS.items():
-        out = F.when(part["kind"] == kind, F.lit(mark)).otherwise(out)
-    return out
+def _shown(parts: Column) -> Column:
+    """What the parts put into the turn: escaped text and placeholders.
+
+    Texts that follow each other are escaped as one, as a control string may
+    be split between them."""
+
+    def step(state: Column, part: Column) -> Column:
+        text = F.coalesce(part["text"], F.lit(""))
+        mark = F.lit(None).cast("string")
+        for kind, (shown, _) in ATTACHMENTS.items():
+            mark = F.when(part["kind"] == kind, F.lit(shown)).otherwise(mark)
+        placed = F.struct(F.concat(state["done"], escaped(state["open"]), mark).alias("done"), F.lit("").alias("open"))
+        return F.when(mark.isNotNull(), placed).otherwise(F.struct(state["done"].alias("done"), F.concat(state["open"], text).alias("open")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, step, lambda state: F.concat(state["done"], escaped(state["open"])))
 
 
 def _expanded(part: Column) -> Column:
@@ -67,7 +77,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """
     role = F.coalesce("role", F.lit(""))
     parts = F.coalesce("parts", F.array().cast(turns.schema["parts"].dataType))
-    body = F.array_join(F.transform(parts, _shown), "")
+    body = _shown(parts)
     attached = F.transform(
         F.filter(parts, lambda p: p["kind"].isin(*ATTACHMENTS)),
         lambda p: F.struct(F.col("turn").alias("turn"), p["kind"].alias("kind"), p["ref"].alias("ref"), _expanded(p).alias("tokens")),

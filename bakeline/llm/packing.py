@@ -21,22 +21,37 @@ GROUP, REMEMBERED = 30_000, 1_000_000
 PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+#: Lead bytes of all characters beyond Latin-1.
+_BEYOND = bytes(range(0xC4, 0x100))
+
+
+def _latin(text: bytes) -> bool:
+    """Whether a UTF-8 text holds characters up to U+00FF only."""
+    return len(text.translate(None, _BEYOND)) == len(text)
+
+
 def token_bytes(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, bytes]) -> Iterator[bytes]:
     """Ids of each UTF-8 text as little-endian unsigned 32-bit numbers.
 
     The tokenizer must lower-case, drop white space and never join across it.
     So texts are split, and ``known`` keeps each word's ids: only new words are
-    encoded. ASCII words are lower-cased first (unless a special token's mark
-    would change), and those of letters are encoded only once, with or without
-    a comma or full stop. Other words are encoded as they stand: lower-casing
-    or cutting them can change how the tokenizer composes their characters."""
-    split = [
-        text.split() if b"<|" in text else text.lower().split() if text.isascii()
-        else [word.lower() if word.isascii() else word for word in text.split()]
-        for text in texts
-    ]
+    encoded. Texts of Latin-1 characters are lower-cased first (unless a
+    special token's mark would change), and their words of letters are encoded
+    only once, with or without a comma or full stop: none of these characters
+    combines with another. Other words are encoded as they stand."""
+
+    def words_of(text: bytes) -> list[bytes]:
+        if b"<|" in text:
+            return text.split()
+        if text.isascii():
+            return text.lower().split()
+        if _latin(text):
+            return text.decode().lower().encode().split()
+        return [word.lower() if word.isascii() else word for word in text.split()]
+
+    split = list(map(words_of, texts))
     met = set().union(*split).difference(known)
-    closed = {word for word in met if word[-1] in b".," and word[:-1].isalpha()}
+    closed = {word for word in met if word[-1] in b".," and (word[:-1].isalpha() or _latin(word) and word[:-1].decode().isalpha())}
     new = list((met - closed | {word[:-1] for word in closed} | {b".", b","}).difference(known))
     for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
         known[word] = array("I", found.ids).tobytes()
@@ -46,11 +61,12 @@ def token_bytes(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, byt
         yield b"".join(map(known.__getitem__, words))
 
 
-def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Tokenize each text, close it with ``end_id`` and cut it to capacity.
 
-    Returns doc_id, piece (from 0), start, length and the CRC-32 of the ids.
-    A null or empty text is one piece holding the end only."""
+    Returns doc_id, piece (from 0), start, length and the CRC-32 of the ids,
+    and the ids themselves if asked. A null or empty text is one piece holding
+    the end only."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,14 +82,15 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: i
                     ids += end
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                         own = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((doc_id, piece, start, len(own) // 4, zlib.crc32(own)))
+                        rows.append((doc_id, piece, start, len(own) // 4, zlib.crc32(own), *([np.frombuffer(own, np.int32)] if with_ids else [])))
                 if len(known) > REMEMBERED:
                     known.clear()
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, f"doc_id bigint, {PIECE}")
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, f"doc_id bigint, {PIECE}{', ids array<int>' if with_ids else ''}")
 
 
 def best_fit(length: np.ndarray, capacity: int, documents_most: int, cost_most: float) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +155,14 @@ def pack(found: DataFrame, capacity: int = 4096, documents_most: int | None = No
     return found.withColumn("group_", group).groupBy("group_").applyInPandas(packed, f"{kinds}, sequence_id bigint, offset bigint")
 
 
+def packed_ids(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -> DataFrame:
+    """Pack ``docs`` and return each piece with its place and its token ids.
+
+    The pieces of a sequence, joined by offset, are what a model trains on."""
+    found = pinned(pieces(docs, tokenizer_file, capacity, with_ids=True).withColumn("row_", F.monotonically_increasing_id()))
+    return pack(found.drop("ids"), capacity).join(found.select("row_", "ids"), "row_").drop("row_")
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return pack(pieces(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bakeline.llm.shared import blocks, crc_fold, documents, few_rows, sums_by_row, utf8
+from bakeline.llm.shared import blocks, crc_fold, documents, few_rows, sums_by_row, utf8, word_hashes
 
 #: log2 of the number of vectors that all features share.
 BITS = 17
@@ -30,9 +30,8 @@ def features(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
     """Buckets of each kind of feature, with the rows' offsets among them.
 
     The kinds are character n-grams (by byte, spaces included), words, and
-    pairs of neighbouring words. A word is known by its ends and length; a
-    pair by the difference of its words, so that all repeated words share one
-    bucket. Nothing crosses from one row into the next."""
+    pairs of neighbouring words. A pair is known by the difference of its
+    words, so that all repeated words share one bucket. Nothing crosses from one row into the next."""
     size = len(raw)
     wide = np.zeros(size + 8, np.uint64)
     wide[:size] = raw
@@ -53,9 +52,7 @@ def features(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
     first[begins] = inside[begins]
     last[begins[1:] - 1] = inside[begins[1:] - 1]
     at, to = np.flatnonzero(first), np.flatnonzero(last)
-    head = gram[at] & ((np.uint64(1) << (np.minimum(to - at + 1, 5) * 8).astype(np.uint64)) - np.uint64(1))
-    tail = gram[np.maximum(to - 4, at)]
-    word = (head * _MIX ^ tail) * _MIX + (to - at).astype(np.uint64)
+    word = word_hashes(raw, at, to - at + 1)
     rows = np.searchsorted(at, offsets)
     yield _bucket(word), rows
     pair = np.zeros(len(word), np.uint64)
@@ -115,7 +112,9 @@ def scorer(margins: np.ndarray, bias: float) -> Callable[[pa.ChunkedArray], np.n
 
 
 def with_scores(docs: DataFrame, score: Callable[[pa.ChunkedArray], np.ndarray], name: str) -> DataFrame:
-    """Add column ``name`` with the score of each row's whole text."""
+    """Add column ``name`` with the score of each row's whole text, in place of
+    any column of that name. Other columns stay."""
+    docs = docs.drop(name)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
@@ -131,13 +130,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, l
     """Texts and labels of a bounded sample for fitting a model.
 
     Takes the ``rows`` labelled documents that hash lowest, among those of at
-    most ``longest`` bytes, so the sample is the same in every run."""
+    most ``longest`` bytes, so the sample is the same in every run. They are
+    chosen by doc_id and length; only their texts are then fetched."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label_"))
-    chosen = (
-        docs.where(F.octet_length("text") <= longest).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).select("text", F.col("label_").cast("long"))
-    ).toArrow()
-    return chosen.column(0).combine_chunks(), chosen.column(1).to_numpy()
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    short = docs.where(F.octet_length("text") <= longest)
+    chosen = short.select("doc_id").distinct().join(known, "doc_id").orderBy(*order).limit(rows)
+    found = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(rows)
+    sample = found.select("text", F.col("label_").cast("long")).toArrow()
+    return sample.column(0).combine_chunks(), sample.column(1).to_numpy()
 
 
 def quality_scorer(docs: DataFrame, labels: DataFrame, rows: int = 4000, longest: int = 16384) -> Callable[[pa.ChunkedArray], np.ndarray]:

@@ -243,10 +243,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Cut every repeated string of ``length`` bytes out of the texts.
 
-    Adds n_bytes_, n_removed_, n_spans_ and kept_ to the rows of ``docs``.
+    Adds n_bytes_, n_removed_, n_spans_ and kept_ to the rows of ``docs``, in
+    place of columns of these names.
     kept_ is binary, as a cut may split a character, or else text without
     such characters. Strings are judged on the input and
     within texts; a null text is empty. Equal rows are two occurrences each."""
+    docs = docs.drop("n_bytes_", "n_removed_", "n_spans_", "kept_")
     named = docs.withColumns({"doc_of_": F.coalesce("doc_id", F.lit(-1)).cast("bigint"), "key_of_": F.xxhash64("doc_id", "text")})
     spans = pinned(repeated_spans(named.select(F.col("doc_of_").alias("doc"), F.col("key_of_").alias("key"), "text"), length))
     lists = spans.groupBy(F.col("doc").alias("doc_of_"), F.col("key").alias("key_of_")).agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
@@ -280,7 +282,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without repeated strings of 400 bytes."""
+    """What is left of each document without repeated strings of 400 bytes.
+
+    Where a cut splits a character, ``kept_text`` shows a replacement mark."""
     cut = without_repeats(documents(spark, data_dir).select("doc_id", "text"))
     names = {c: F.col(f"{c}_") for c in ("n_bytes", "n_removed", "n_spans")}
-    return cut.select("doc_id", *(c.alias(n) for n, c in names.items()), F.sha2("kept_", 256).alias("kept_sha256"))
+    return cut.select("doc_id", *(c.alias(n) for n, c in names.items()), F.sha2("kept_", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept_").cast("string")).alias("kept_text"))

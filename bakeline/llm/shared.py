@@ -87,6 +87,15 @@ def sums_by_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_hashes(raw: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``size`` bytes from ``start``, over the whole run."""
+    first = np.cumsum(size) - size
+    within = np.arange(size.sum()) - np.repeat(first, size)
+    powers = np.cumprod(np.full(size.max(initial=0), 0x9E3779B97F4A7C15, np.uint64))
+    values = (raw[np.repeat(start, size) + within].astype(np.uint64) + np.uint64(1)) * powers[within]
+    return np.add.reduceat(values, first) if len(first) else np.zeros(0, np.uint64)
+
+
 def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest index reachable from each of ``size`` indexes over links a-b."""
     label = np.arange(size)

@@ -43,7 +43,8 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Add ``fingerprint_``, the SimHash of each row's whole text as a signed
-    long. Null texts count as empty."""
+    long, in place of any column of that name. Null texts count as empty."""
+    docs = docs.drop("fingerprint_")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bakeline.llm.quality import labelled_sample
-from bakeline.llm.shared import blocks, crc_fold, documents, utf8
+from bakeline.llm.shared import blocks, crc_fold, documents, utf8, word_hashes
 
 BITS = 18
 PREFIXES = (3, 4, 5, 7)
@@ -44,15 +44,14 @@ def features(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[np
     low = np.zeros(len(raw) + 8, np.uint64)
     low[: len(raw)] = _LOWER[raw]
     size = end - start
-    head, tail = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
-    for i in range(8):
+    head = np.zeros(len(start), np.uint64)
+    for i in range(max(PREFIXES)):
         byte = low[start + i]
         byte[size <= i] = 0
         head |= byte << np.uint64(8 * i)
         if i + 1 in PREFIXES:
             yield _bucket(head + np.uint64(i))
-        tail |= low[np.maximum(end - 1 - i, start)] << np.uint64(8 * i)
-    yield _bucket((head * _MIX ^ tail) + size.astype(np.uint64))
+    yield _bucket(word_hashes(_LOWER[raw], start, size))
 
 
 def _bucket(value: np.ndarray) -> np.ndarray:
@@ -84,7 +83,25 @@ class Field:
         return out
 
     def marginals(self, emission: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Probability of the toxic state at each token, by forward-backward.
+        """Probability of the toxic state at each token."""
+        ahead, back, _ = self.passes(emission, rows)
+        ahead *= back
+        return ahead / (1 + ahead)
+
+    def staying(self, emission: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability that a token and the one before it in its row are both
+        toxic, and that both are clean, for each such pair."""
+        ahead, back, odds = self.passes(emission, rows)
+        inner = np.ones(len(odds), bool)
+        inner[rows[:-1][rows[:-1] < rows[1:]]] = False
+        at = np.flatnonzero(inner)
+        before, after = ahead[at - 1], odds[at] * back[at]
+        toxic, clean = np.exp(self.stay_toxic) * before * after, np.exp(self.stay_clean)
+        total = toxic + clean + before + after
+        return toxic / total, clean / total
+
+    def passes(self, emission: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The forward and backward pass, and each token's own odds.
 
         Carries the odds of toxic to clean, for all rows at once: the rows
         stand longest first, and those that have ended drop out."""
@@ -103,8 +120,7 @@ class Field:
             at = first[: alive[t]] + t
             r = back[at] * odds[at]
             back[at - 1] = (1 + d * r) / (a + r)
-        ahead *= back
-        return ahead / (1 + ahead)
+        return ahead, back, odds
 
 
 def token_labels(found: list[np.ndarray], rows: np.ndarray, toxic: np.ndarray, least: float = 0.8) -> np.ndarray:
@@ -146,8 +162,9 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 30, rate: float = 0.
     after = np.flatnonzero(inner)
     both = [(label[after - 1] * label[after]).sum(), ((1 - label[after - 1]) * (1 - label[after])).sum()]
     for _ in range(epochs):
-        p = field.marginals(field.emissions(found, rows), rows)
-        error = label - p
+        emission = field.emissions(found, rows)
+        error = label - field.marginals(emission, rows)
+        expected = [part.sum() for part in field.staying(emission, rows)]
         beside = np.zeros_like(error)
         beside[after - 1] += error[after]
         beside[after] += error[after - 1]
@@ -155,7 +172,6 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 30, rate: float = 0.
             slope = sum(np.bincount(x, pull, 1 << BITS) for x in found)
             seen += slope**2
             table += (rate * slope / np.sqrt(seen)).astype(np.float32)
-        expected = [(p[after - 1] * p[after]).sum(), ((1 - p[after - 1]) * (1 - p[after])).sum()]
         scale = rate / max(1, len(after))
         field.stay_toxic += scale * (both[0] - expected[0])
         field.stay_clean += scale * (both[1] - expected[1])
@@ -201,7 +217,9 @@ def tag(field: Field, texts: pa.ChunkedArray, cut: float = 0.5) -> tuple[np.ndar
 
 
 def with_toxicity(docs: DataFrame, field: Field) -> DataFrame:
-    """Add ``toxic_score`` and ``toxic_spans`` for each row's whole text."""
+    """Add ``toxic_score`` and ``toxic_spans`` for each row's whole text, in
+    place of columns of these names. Other columns stay."""
+    docs = docs.drop("toxic_score", "toxic_spans")
 
     def tagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64())]))
