@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once out of the texts."""
-    cut = repeats.without_repeats(docs, as_text=True)
+    """Cut strings of 240 bytes, about 40 words, that occur more than once."""
+    cut = repeats.without_repeats(docs, length=240, as_text=True)
     text = F.when(F.col("n_removed_") > 0, F.col("kept_")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 4096 tokens."""
-    return packing.pack(packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Tokenize the documents and pack their ids into sequences of 4096."""
+    return packing.packed_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
