@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from bakeline.operators import (
     analytics,
     approx,
+    campaigns,
     checks,
     cleaning,
     kpis,
+    lines,
     profiling,
     quality,
     rules,
+    speeds,
     suggest,
     timeline,
 )
@@ -339,6 +342,41 @@ def longest_downtime_events(spark, data_dir):
     return kpis.longest_downtime_events(*_t(spark, data_dir, "state_log"))
 
 
+def line_stop_causes(spark, data_dir):
+    """Minutes each machine was down, and was the only one of its line that was."""
+    return lines.line_stop_causes(*_t(spark, data_dir, "state_log", "machine_lines"))
+
+
+def line_time_losses(spark, data_dir):
+    """Minutes per line, month and state: good output, scrap, slow running, unrated."""
+    return lines.line_time_losses(*_t(spark, data_dir, "state_log", "machine_lines", "target_speeds"))
+
+
+def demonstrated_speeds(spark, data_dir):
+    """The 90th percentile of each machine's speeds on a product against its target."""
+    return speeds.demonstrated_speeds(*_t(spark, data_dir, "state_log", "target_speeds"))
+
+
+def peer_speed_gaps(spark, data_dir):
+    """Output that each machine misses against the best quarter of its peers."""
+    return speeds.peer_speed_gaps(*_t(spark, data_dir, "state_log", "machines"))
+
+
+def kpi_error_impact(spark, data_dir):
+    """Headline measures with and without the rows that break each rule."""
+    return checks.kpi_error_impact(*_t(spark, data_dir, "state_log", "machines", "products"))
+
+
+def production_campaigns(spark, data_dir):
+    """Stretches on one product per machine, with their times and output."""
+    return campaigns.production_campaigns(*_t(spark, data_dir, "state_log"))
+
+
+def weekly_pallet_output(spark, data_dir):
+    """Good output per product and week in units, cases and pallets."""
+    return campaigns.weekly_pallet_output(*_t(spark, data_dir, "state_log", "machines", "products"))
+
+
 # --- timelines ---------------------------------------------------------------
 
 def timeline_gaps_overlaps(spark, data_dir):
@@ -464,6 +502,14 @@ def nightly_oee_refresh(spark: SparkSession, data_dir: str, store: TableStore |
     return refresh.nightly_oee_refresh(_lines(spark, data_dir), store or TableStore(spark, namespace="nightly"))
 
 
+def versioned_fact_table(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the fact table date by date, undo the last load and list the versions kept."""
+    table = refresh.publish_fact_loads(_lines(spark, data_dir), store or TableStore(spark, namespace="versioned"))
+    table.undo()
+    versions = table.store.read(table.log)
+    return versions.select(F.to_date("label", "yyyyMMdd").alias("load_date"), "is_current", "row_count", "new_rows")
+
+
 # --- row quarantine ---------------------------------------------------------------
 
 

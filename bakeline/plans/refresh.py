@@ -18,7 +18,7 @@ from bakeline.operators import kpis
 from bakeline.plans.scorecard import quality_scorecard
 from bakeline.sources import extracts
 from bakeline.sources.csv_files import read_extract_files
-from bakeline.sources.store import TableStore
+from bakeline.sources.store import TableStore, VersionedTable
 from bakeline.sources.tables import LOG_COLUMNS, SCHEMAS
 
 STATUS_TABLE = "extract_load_status"
@@ -106,3 +106,26 @@ def load_manifest(spark, folder: str, expected_files: list[str], store: TableSto
     """
     load_extract_files(spark, folder, store)
     return manifest_status(store.read(STATUS_TABLE), expected_files)
+
+
+def publish_fact_loads(lines: DataFrame, store: TableStore, keep: int = 3) -> VersionedTable:
+    """Publish the fact table anew with each date's extracts, earliest first.
+
+    The files dated the same in their names form one load; a date whose files
+    all fail gives none. All files are parsed in one pass, before the loads."""
+    facts = extracts.of_kind(lines, "state_log")
+    status = pinned_status(extracts.extract_load_status(facts), store)
+    date = F.regexp_extract("file_name", "^fact_([0-9]{8})_", 1)
+    store.replace(extracts.loaded_rows(facts, "state_log", status).withColumn("load_date", date), "fact_loads", partition_by=["load_date"])
+    staged = store.read("fact_loads").withColumn("load_date", F.col("load_date").cast("string"))
+    table = VersionedTable(store, "fact", keep, restart=True)
+    dates = status.where(F.col("status") == "loaded").select(date.alias("date")).distinct().orderBy("date").collect()
+    for row in dates:
+        table.publish(staged.where(F.col("load_date") == row.date).drop("load_date"), row.date)
+    return table
+
+
+def pinned_status(status: DataFrame, store: TableStore) -> DataFrame:
+    """The status per file, written once and read back."""
+    store.replace(status, STATUS_TABLE)
+    return store.read(STATUS_TABLE)

@@ -90,7 +90,7 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} under {self.location}")
         return self.spark.read.parquet(found)
 
-    def replace(self, df: DataFrame, name: str) -> int:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace table ``name`` with the rows of ``df``; return the row count.
 
         The rows go to a version folder of their own, which counts only once
@@ -101,15 +101,81 @@ class TableStore:
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        observed.write.parquet(version)
-        if self.spark.catalog.databaseExists(self.namespace):
-            known = f"`{self.namespace}`.`{name}`"
-            self.spark.sql(f"DROP TABLE IF EXISTS {known}")
-            self.spark.sql(f"CREATE TABLE {known} USING parquet LOCATION '{version}'")
+        observed.write.partitionBy(*partition_by or []).parquet(version)
+        self.show(name, [version])
         return int(obs.get["rows"])
 
+    def show(self, name: str, folders: list[str]) -> None:
+        """Let a name stand for the Parquet files in ``folders``, which lie
+        side by side.
+
+        The name is a view, so that it moves to new files and columns in one
+        step: readers never find it missing. Without the namespace in the
+        catalog there is no name to move."""
+        if self.spark.catalog.databaseExists(self.namespace):
+            parent, names = folders[0].rsplit("/", 1)[0], [folder.rsplit("/", 1)[1] for folder in folders]
+            files = f"{parent}/{{{','.join(names)}}}" if len(names) > 1 else folders[0]
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS SELECT * FROM parquet.`{files}`")
+
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+
+
+class VersionedTable:
+    """A table that grows by loads, any of which can be undone.
+
+    Each load's rows lie in a folder of their own, and a version is a list of
+    such folders: publishing one writes only the new rows, however large the
+    table is, and then moves the table's name in one step. The ``keep`` latest
+    versions stay, the undone ones too; data that none of them uses is removed
+    if this object wrote it. With ``restart`` the table begins anew."""
+
+    VERSIONS_SCHEMA = "number long, label string, folders array<string>, row_count long, new_rows long, is_current boolean"
+
+    def __init__(self, store: TableStore, name: str, keep: int = 3, restart: bool = False):
+        self.store, self.name, self.keep = store, name, keep
+        self.log = f"{name}_versions"
+        known = [] if restart or not store.exists(self.log) else store.read(self.log).orderBy("number").collect()
+        self.versions = [row.asDict() for row in known]
+        self.written: set[str] = set()
+        store.create_namespace()
+
+    def current(self) -> dict | None:
+        return next((v for v in self.versions if v["is_current"]), None)
+
+    def publish(self, rows: DataFrame, label: str) -> None:
+        """Show a new version: the current one and ``rows``."""
+        last = self.current() or {"folders": [], "row_count": 0}
+        folder = f"{self.store.path(self.name)}_loads/{uuid.uuid4().hex}"
+        obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        self.written.add(folder)
+        new = int(obs.get["rows"])
+        number = self.versions[-1]["number"] + 1 if self.versions else 1
+        self.versions.append({
+            "number": number, "label": label, "folders": [*last["folders"], folder], "row_count": last["row_count"] + new, "new_rows": new, "is_current": False,
+        })
+        self._switch(number)
+
+    def undo(self) -> None:
+        """Show the version before the current one again, if it is kept."""
+        at = next((i for i, v in enumerate(self.versions) if v["is_current"]), 0)
+        if at:
+            self._switch(self.versions[at - 1]["number"])
+
+    def _switch(self, number: int) -> None:
+        self.versions = [{**v, "is_current": v["number"] == number} for v in self.versions]
+        self.store.show(self.name, self.current()["folders"])
+        self.versions = [v for i, v in enumerate(self.versions, self.keep - len(self.versions)) if i >= 0 or v["is_current"]]
+        self.store.replace(self.store.spark.createDataFrame(self.versions, self.VERSIONS_SCHEMA).coalesce(1), self.log)
+        for folder in self.written - {f for v in self.versions for f in v["folders"]}:
+            self._remove(folder)
+
+    def _remove(self, folder: str) -> None:
+        """Delete the rows of a load that this object wrote and no version uses."""
+        target = self.store.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        target.getFileSystem(self.store.spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+        self.written.discard(folder)
