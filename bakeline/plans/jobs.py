@@ -17,6 +17,7 @@ from bakeline.operators import (
     campaigns,
     checks,
     cleaning,
+    discovery,
     kpis,
     lines,
     profiling,
@@ -225,6 +226,16 @@ def load_preview(spark, data_dir):
     return profiling.load_preview(*_t(spark, data_dir, "state_log"))
 
 
+def candidate_keys(spark, data_dir):
+    """Smallest sets of columns that identify a row, per stored table."""
+    return discovery.candidate_keys({n: read_table(spark, data_dir, n) for n in discovery.KEYED_TABLES})
+
+
+def column_references(spark, data_dir):
+    """Columns whose values nearly all occur in another column of any table."""
+    return discovery.column_references({n: read_table(spark, data_dir, n) for n in discovery.LINKED_TABLES})
+
+
 # --- cleaned views and production measures ----------------------------------
 
 def clean_log(spark, data_dir):
