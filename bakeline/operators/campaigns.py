@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key
 from bakeline.functions.sql import DOWN as _DOWN, RUN as _RUN, nk as _nk
 from bakeline.functions.states import is_downtime, is_run, state_of
-from bakeline.operators.timeline import previous_values
+from bakeline.operators.timeline import stretches
 
 
 def production_campaigns(log: DataFrame) -> DataFrame:
@@ -31,14 +31,8 @@ def production_campaigns(log: DataFrame) -> DataFrame:
         )
     )
     order = [F.col("start_date_time"), F.col("end_date_time").asc_nulls_last(), F.col("product")]
-    starts = ~F.col("_has_prev") | (F.col("_prev_product") != F.col("product"))
-    day = Window.partitionBy("_g", "_b").orderBy(*order)
-    numbered = previous_values(rows, order, ["product"]).withColumn("number", F.sum(starts.cast("long")).over(day))
-    days = numbered.groupBy("_g", "_b").agg(F.max("number").alias("changes"))
-    before = F.sum("changes").over(Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select(F.col("_g").alias("of"), F.col("_b").alias("on"), F.coalesce(before, F.lit(0)).alias("before"))
-    placed = numbered.join(days, F.col("_g").eqNullSafe(F.col("of")) & (F.col("_b") == F.col("on")))
-    return placed.groupBy(F.col("_g").alias("machine"), "product", (F.col("before") + F.col("number")).alias("number")).agg(
+    placed = stretches(rows, order, "product")
+    return placed.groupBy(F.col("_g").alias("machine"), "product", "number").agg(
         F.min("start_date_time").alias("campaign_start"), F.max("end_date_time").alias("campaign_end"),
         *[F.sum(c).alias(c) for c in ("log_rows", "run_min", "downtime_min", "total_output", "good_output")],
     ).drop("number")

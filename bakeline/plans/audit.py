@@ -29,6 +29,7 @@ from bakeline.operators.quality import (
     ORPHAN_PRODUCTS_SQL as _OP,
     PADDED_VALUES_SQL as _PV,
 )
+from bakeline.sources.extracts import loaded_rows_sql
 from bakeline.sources.tables import SCHEMAS as _SCHEMAS, STAR_TABLES as _STAR
 
 AUDIT_COLUMNS = ("section", "table_name", "column_name", "finding", "value", "count")
@@ -218,3 +219,8 @@ DATA_QUALITY_AUDIT_SQL = " UNION ALL ".join(
         f"SELECT 'references', 'state_log', 'product', 'orphan_key', product, NULL FROM ({_OP})",
     ]
 )
+
+#: The audit of the tables that all landed extracts fill.
+LANDED_AUDIT_SQL = "WITH " + ", ".join(
+    f"{t} AS MATERIALIZED (SELECT * EXCLUDE (file_name, line_no) FROM ({loaded_rows_sql(t)}))" for t in _STAR
+) + DATA_QUALITY_AUDIT_SQL

@@ -31,7 +31,7 @@ from bakeline.plans import audit, refresh, scorecard
 from bakeline.sources import extracts, merge
 from bakeline.sources.store import TableStore
 from bakeline.sources.tables import LOG_COLUMNS, STAR_TABLES, path_exists, read_table, table_path
-from bakeline.streaming import extract_stream, log_streams
+from bakeline.streaming import audit_stream, extract_stream, log_streams
 from bakeline.streaming.sinks import stream_folder
 
 
@@ -581,6 +581,12 @@ def incremental_extract_load(spark, data_dir):
     return extract_stream.incremental_extract_load(spark, src, stream_folder(spark, "extract_load", src))
 
 
+def incremental_audit(spark, data_dir, store=None):
+    """The audit of all landed extracts, of which only new files are read."""
+    src = f"{data_dir.rstrip('/')}/extract_lines.parquet*"
+    return audit_stream.incremental_audit(spark, src, stream_folder(spark, "audit", src), store or TableStore(spark, namespace="audit"))
+
+
 # --- approximate and analytical reports ----------------------------------------------
 
 

@@ -132,7 +132,9 @@ def read_hourly_output(spark: SparkSession, folder: str) -> DataFrame:
     cl = read_or_empty(spark, f"{folder}/changelog", HOURLY_SCHEMA)
     sums = ["log_rows", "total_output", "good_output"]
     latest = latest_rows(cl, ["_mk", "_sp", "window_start"])
-    return _merge_labels(latest, ["window_start"], sums).select("machine", "window_start", *sums)
+    labels = latest.groupBy(F.col("_mk").alias("_of")).agg(F.min("_sp").alias("_label"))  # one for all hours
+    hours = _merge_labels(latest, ["window_start"], sums).join(labels, F.col("_mk").eqNullSafe(F.col("_of")))
+    return hours.select(F.col("_label").alias("machine"), "window_start", *sums)
 
 
 def streaming_hourly_output(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -268,11 +270,12 @@ SELECT min({_tr('machine')}) AS machine, count(*)::BIGINT AS log_rows,
 FROM state_log GROUP BY {_nk('machine')}
 """
 STREAMING_HOURLY_OUTPUT_SQL = f"""
-SELECT min({_tr('machine')}) AS machine, date_trunc('hour', start_date_time) AS window_start,
+WITH rows AS (
+  SELECT *, min({_tr('machine')}) OVER (PARTITION BY {_nk('machine')}) AS label FROM state_log WHERE start_date_time IS NOT NULL)
+SELECT label AS machine, date_trunc('hour', start_date_time) AS window_start,
        count(*)::BIGINT AS log_rows, sum(total_biscuits_made)::BIGINT AS total_output,
        sum(good_made_biscuits)::BIGINT AS good_output
-FROM state_log WHERE start_date_time IS NOT NULL
-GROUP BY {_nk('machine')}, date_trunc('hour', start_date_time)
+FROM rows GROUP BY 1, 2
 """
 STREAMING_CURRENT_STATE_SQL = f"""
 WITH v AS (SELECT *, {_nk('machine')} AS k, {_STATE} AS st, {_nk('product')} AS pr

@@ -43,7 +43,7 @@ def test_misspelled_names(spark):
     draw = random.Random(5)
     common = ["oat digestive", "rich tea", "trial batch 12", "ab", "x", ""]
     names = {name: 500 for name in common}
-    for name in common * 12:
+    for name in common * 60:
         typed = list(name)
         for _ in range(draw.randint(1, 3)):
             at = draw.randrange(len(typed) + 1)
