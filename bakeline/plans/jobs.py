@@ -517,8 +517,7 @@ def versioned_fact_table(spark: SparkSession, data_dir: str, store: TableStore |
     """Publish the fact table date by date, undo the last load and list the versions kept."""
     table = refresh.publish_fact_loads(_lines(spark, data_dir), store or TableStore(spark, namespace="versioned"))
     table.undo()
-    versions = table.store.read(table.log)
-    return versions.select(F.to_date("label", "yyyyMMdd").alias("load_date"), "is_current", "row_count", "new_rows")
+    return table.kept().select(F.to_date("label", "yyyyMMdd").alias("load_date"), "is_current", "row_count", "new_rows")
 
 
 # --- row quarantine ---------------------------------------------------------------

@@ -116,8 +116,9 @@ def publish_fact_loads(lines: DataFrame, store: TableStore, keep: int = 3) -> Ve
     facts = extracts.of_kind(lines, "state_log")
     status = pinned_status(extracts.extract_load_status(facts), store)
     date = F.regexp_extract("file_name", "^fact_([0-9]{8})_", 1)
-    store.replace(extracts.loaded_rows(facts, "state_log", status).withColumn("load_date", date), "fact_loads", partition_by=["load_date"])
-    staged = store.read("fact_loads").withColumn("load_date", F.col("load_date").cast("string"))
+    rows = extracts.loaded_rows(facts, "state_log", status).withColumn("load_date", date)
+    store.replace(rows, "fact_loads", partition_by=["load_date"])
+    staged = store.read("fact_loads", rows.schema)
     table = VersionedTable(store, "fact", keep, restart=True)
     dates = status.where(F.col("status") == "loaded").select(date.alias("date")).distinct().orderBy("date").collect()
     for row in dates:

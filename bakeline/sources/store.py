@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bakeline.sources.tables import path_exists
 
@@ -84,11 +85,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The newest version. A table written in partitions needs its schema:
+        without rows it has no files, and values of partitions lose their type."""
         found = self.current(name)
         if found is None:
             raise FileNotFoundError(f"no table {name} under {self.location}")
-        return self.spark.read.parquet(found)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(found)
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace table ``name`` with the rows of ``df``; return the row count.
@@ -112,11 +115,18 @@ class TableStore:
         The name is a view, so that it moves to new files and columns in one
         step: readers never find it missing. Without the namespace in the
         catalog there is no name to move."""
-        if self.spark.catalog.databaseExists(self.namespace):
+        if self.spark.catalog.databaseExists(self.namespace) and all(self._has_files(folder) for folder in folders):
             parent, names = folders[0].rsplit("/", 1)[0], [folder.rsplit("/", 1)[1] for folder in folders]
             files = f"{parent}/{{{','.join(names)}}}" if len(names) > 1 else folders[0]
             self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS SELECT * FROM parquet.`{files}`")
 
+    def _has_files(self, folder: str) -> bool:
+        """Whether a written folder holds more than the mark of its completion;
+        one written in partitions, without rows, does not."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path)
+        return any(not f.getPath().getName().startswith(("_", ".")) for f in found)
+
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
@@ -146,6 +156,10 @@ class VersionedTable:
     def current(self) -> dict | None:
         return next((v for v in self.versions if v["is_current"]), None)
 
+    def kept(self) -> DataFrame:
+        """The versions kept, one row each."""
+        return self.store.spark.createDataFrame(self.versions, self.VERSIONS_SCHEMA)
+
     def publish(self, rows: DataFrame, label: str) -> None:
         """Show a new version: the current one and ``rows``."""
         last = self.current() or {"folders": [], "row_count": 0}
@@ -170,7 +184,7 @@ class VersionedTable:
         self.versions = [{**v, "is_current": v["number"] == number} for v in self.versions]
         self.store.show(self.name, self.current()["folders"])
         self.versions = [v for i, v in enumerate(self.versions, self.keep - len(self.versions)) if i >= 0 or v["is_current"]]
-        self.store.replace(self.store.spark.createDataFrame(self.versions, self.VERSIONS_SCHEMA).coalesce(1), self.log)
+        self.store.replace(self.kept().coalesce(1), self.log)
         for folder in self.written - {f for v in self.versions for f in v["folders"]}:
             self._remove(folder)
 
