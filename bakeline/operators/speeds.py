@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bakeline.functions.keys import norm_key
@@ -63,6 +63,44 @@ def peer_speed_gaps(log: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
+def estimated_targets(targets: DataFrame) -> DataFrame:
+    """Target speed of every listed machine on every listed product.
+
+    The estimate never uses the pair's own target. It is the median of the
+    machine's other targets; without any, the mean of the product's others, and
+    without those the mean of all others. Of each machine only the three
+    middle targets are kept, from which the median without any one of them
+    follows."""
+    listed = targets.where(F.col("target_biscuits_per_hour") > 0).groupBy(norm_key("machine").alias("machine"), norm_key("product").alias("product"))
+    listed = listed.agg(F.max("target_biscuits_per_hour").alias("target_speed")).where(F.col("machine").isNotNull() & F.col("product").isNotNull())
+    by_machine = Window.partitionBy("machine")
+    ranked = listed.select(
+        "*", F.row_number().over(by_machine.orderBy("target_speed", "product")).alias("place"), F.count("*").over(by_machine).alias("n")
+    )
+    half = F.floor(F.col("n") / 2)
+    middle = [F.max(F.when(F.col("place") == half + i, F.col("target_speed"))).alias(f"middle_{i}") for i in range(3)]
+    machines = ranked.groupBy("machine", "n").agg(*middle)
+    products = listed.groupBy("product").agg(F.count("*").alias("product_n"), F.sum("target_speed").alias("product_sum"))
+    total = listed.agg(F.count("*").alias("all_n"), F.sum("target_speed").alias("all_sum"))
+    # Every machine meets every product: these pairs are the result.
+    pairs = machines.crossJoin(products).crossJoin(total).join(ranked.select(*PAIR, "target_speed", "place"), PAIR, "left")
+
+    own = F.when(F.col("place").isNotNull(), 1).otherwise(0)
+    others = F.col("n") - own
+
+    def other(place: Column) -> Column:
+        """The target at a place among the machine's others."""
+        at = place + F.when(place >= F.col("place"), 1).otherwise(0) - half
+        return F.when(at == 0, F.col("middle_0")).when(at == 1, F.col("middle_1")).otherwise(F.col("middle_2"))
+
+    def mean_of_others(group: str) -> Column:
+        return F.try_divide(F.col(f"{group}_sum") - F.coalesce("target_speed", F.lit(0)), F.col(f"{group}_n") - own)
+
+    median = (other(F.floor((others + 1) / 2)) + other(F.floor(others / 2) + 1)) / 2
+    estimate = F.coalesce(F.when(others > 0, median), mean_of_others("product"), mean_of_others("all"))
+    return pairs.select(*PAIR, "target_speed", estimate.alias("estimated_speed"))
+
+
 # --- oracle SQL ------------------------------------------------------------
 
 _ROWS_SQL = f"""
@@ -89,3 +127,18 @@ SELECT machine, product, machine_type, run_hours, speed, peers, speeds[(peers +
        greatest((speeds[(peers + 3) // 4] - speed) * run_hours, 0) AS missed_output
 FROM pairs JOIN lists USING (machine_type, product)
 """
+ESTIMATED_TARGETS_SQL = f"""
+WITH listed AS (
+    SELECT {_nk('machine')} AS machine, {_nk('product')} AS product, max(target_biscuits_per_hour) AS speed FROM target_speeds
+    WHERE machine IS NOT NULL AND product IS NOT NULL AND target_biscuits_per_hour > 0 GROUP BY ALL
+), pairs AS (SELECT * FROM (SELECT DISTINCT machine FROM listed), (SELECT DISTINCT product FROM listed)
+), near AS (
+    SELECT p.machine, p.product, median(o.speed) AS speed FROM pairs p JOIN listed o ON o.machine = p.machine AND o.product <> p.product GROUP BY ALL
+), alike AS (
+    SELECT p.machine, p.product, avg(o.speed) AS speed FROM pairs p JOIN listed o ON o.product = p.product AND o.machine <> p.machine GROUP BY ALL
+), total AS (SELECT sum(speed) AS s, count(*) AS n FROM listed)
+SELECT p.machine, p.product, l.speed AS target_speed,
+       coalesce(near.speed, alike.speed, (s - coalesce(l.speed, 0)) / nullif(n - (l.speed IS NOT NULL)::INTEGER, 0)) AS estimated_speed
+FROM pairs p CROSS JOIN total LEFT JOIN listed l USING (machine, product)
+LEFT JOIN near USING (machine, product) LEFT JOIN alike USING (machine, product)
+"""

@@ -26,6 +26,7 @@ from bakeline.operators import (
     speeds,
     suggest,
     timeline,
+    timelines,
 )
 from bakeline.plans import audit, refresh, scorecard
 from bakeline.sources import extracts, merge
@@ -586,6 +587,24 @@ def incremental_audit(spark, data_dir, store=None):
     return audit_stream.incremental_audit(spark, src, stream_folder(spark, "audit", src), store or TableStore(spark, namespace="audit"))
 
 
+# --- timelines without overlaps and planning ------------------------------------------
+
+
+def conflict_free_timeline(spark, data_dir):
+    """Each machine's timeline in which every minute counts once."""
+    return timelines.conflict_free_timeline(*_t(spark, data_dir, "state_log"))
+
+
+def breakdown_survival(spark, data_dir):
+    """Share of machines that run a number of hours without a breakdown."""
+    return timelines.breakdown_survival(*_t(spark, data_dir, "state_log", "machines"))
+
+
+def estimated_targets(spark, data_dir):
+    """Target speeds of all machines on all products, estimated from the others."""
+    return speeds.estimated_targets(*_t(spark, data_dir, "target_speeds"))
+
+
 # --- approximate and analytical reports ----------------------------------------------
 
 
