@@ -92,17 +92,51 @@ def _fold(items: Column) -> Column:
     return F.aggregate(F.slice(items, F.lit(2), F.size(items)), start, step)
 
 
+GROUP = ["source", "source_size", "target"]
+UNIT = ["doc_id", "digest", "n_rows", "size", "copies", *GROUP]
+
+
+def _settled(items: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Fold each source's open documents, leaf by leaf, until one is left.
+
+    Returns the documents settled on the way and the last open ones."""
+
+    def documents_of(rows: DataFrame, copies: Column) -> DataFrame:
+        fields = [F.col(f"item.{c}") for c in ("doc_id", "digest", "n_rows")]
+        return rows.select(*fields, F.col("item.words").cast("long").alias("size"), (F.col("item.copies") + copies).alias("copies"), *GROUP)
+
+    level, settled, leaves = items, None, math.ceil(most / FAN_IN)
+    while True:
+        folded = pinned(
+            level.groupBy(*GROUP, "leaf").agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select(*GROUP, "leaf", _fold(F.col("items")).alias("state"))
+        )
+        done = documents_of(folded.select(*GROUP, F.explode("state.done").alias("x")).select(*GROUP, "x.item", "x.extra"), F.col("extra"))
+        settled = done if settled is None else settled.union(done)
+        level = folded.select(*GROUP, F.floor(F.col("leaf") / FAN_IN).alias("leaf"), F.col("state.rest").alias("item"))
+        if leaves <= 1:
+            break
+        leaves = math.ceil(leaves / FAN_IN)
+    up = F.col("item.mass") * 2 > F.col("item.words")
+    owed = F.col("item.mass") - F.when(up, F.col("item.words")).otherwise(0.0)
+    return settled.union(documents_of(level, up.cast("long"))), level.select(F.col("source").alias("of"), owed.alias("owed"))
+
+
 def copy_counts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit: float = 3, seed: int = 7) -> DataFrame:
     """Copies of each document that bring every source to its target.
 
     ``docs`` needs doc_id, text and source; other columns are ignored. Rows
     that agree in all three are one unit of ``n_rows`` rows. Returns doc_id,
     source, digest (of the text), n_rows, size (words of one row), copies (of
-    the whole unit), source_size and target. A source's words taken differ
-    from its target by half a document at most, as the last open document of
-    a source goes to the nearer side. Null and empty texts have no
-    words and get the whole part of their source's rate; an empty table gives
-    no rows. The same rows and seed give the same copies.
+    the whole unit), source_size and target.
+
+    Documents above their source's usual length are settled first. The last of
+    them goes to the nearer side, and what it takes too much or too little is
+    spread over the shorter documents before these are settled. So a source's
+    words taken differ from its target by half a usual document at most, unless
+    its shorter documents are too few to make up for a long one. Null and empty
+    texts have no words and get the whole part of their source's rate; an empty
+    table gives no rows. The same rows and seed give the same copies.
     """
     digest = F.coalesce(F.xxhash64("text"), F.lit(0))
     units = pinned(
@@ -115,35 +149,27 @@ def copy_counts(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
     joined = units.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     expected = pinned(joined.withColumn("rate", rate * F.col("n_rows")).withColumn("copies", F.floor("rate")))
-    group = ["source", "source_size", "target"]
     is_open = (F.col("rate") > F.col("copies")) & (F.col("size") > 0)
+    is_long = F.col("size") * F.col("units") > F.col("source_size")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "digest", F.lit(seed)), 11) / float(1 << 53)
     leaf = F.pmod(F.xxhash64("doc_id", "digest", F.lit(seed + 1)), F.ceil(F.col("units") / FAN_IN))
     item = F.struct(
         (-F.col("size")).alias("order"), "digest", "doc_id", "n_rows", "copies", F.col("size").cast("double").alias("words"),
         ((F.col("rate") - F.col("copies")) * F.col("size")).alias("mass"), draw.alias("draw"),
     )
-    level = expected.where(is_open).select(*group, leaf.alias("leaf"), item.alias("item"))
-    settled = [expected.where(~is_open).select("doc_id", "digest", "n_rows", "size", "copies", *group)]
-    columns = [F.col(f"item.{c}") for c in ("doc_id", "digest", "n_rows")] + [F.col("item.words").cast("long").alias("size")]
-    leaves = math.ceil(most / FAN_IN)
-    while True:
-        folded = pinned(
-            level.groupBy(*group, "leaf").agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .select(*group, "leaf", _fold(F.col("items")).alias("state"))
-        )
-        done = folded.select(*group, F.explode("state.done").alias("x")).select(*group, "x.item", "x.extra")
-        settled.append(done.select(*columns, (F.col("item.copies") + F.col("extra")).alias("copies"), *group))
-        level = folded.select(*group, F.floor(F.col("leaf") / FAN_IN).alias("leaf"), F.col("state.rest").alias("item"))
-        if leaves <= 1:
-            break
-        leaves = math.ceil(leaves / FAN_IN)
-    last = (F.col("item.mass") * 2 > F.col("item.words")).cast("long")
-    settled.append(level.select(*columns, (F.col("item.copies") + last).alias("copies"), *group))
-    out = settled[0]
-    for more in settled[1:]:
-        out = out.unionByName(more)
-    return out
+    items = expected.where(is_open).select(*GROUP, leaf.alias("leaf"), item.alias("item"), is_long.alias("is_long"))
+    long, owed = _settled(items.where("is_long").drop("is_long"), most)
+
+    short = items.where("NOT is_long").drop("is_long")
+    mass, room = F.col("item.mass"), F.col("item.words") - F.col("item.mass")
+    rooms = short.groupBy("source").agg(F.sum(room).alias("room"), F.sum(mass).alias("mass"))
+    shares = owed.join(rooms, F.col("of").eqNullSafe(F.col("source"))).select(
+        "of", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("owed") / F.when(F.col("owed") > 0, F.col("room")).otherwise(F.col("mass")))).alias("share")
+    )
+    share = F.coalesce("share", F.lit(0.0))
+    moved = mass + share * F.when(share > 0, room).otherwise(mass)
+    short = short.join(shares, F.col("source").eqNullSafe(F.col("of")), "left").select(*GROUP, "leaf", F.col("item").withField("mass", moved).alias("item"))
+    return expected.where(~is_open).select(*UNIT).union(long).union(_settled(short, most)[0])
 
 
 def _share(row: Column) -> Column:

@@ -43,8 +43,8 @@ def test_mix_meets_its_targets(spark, docs):
     assert got.n_rows.sum() == len(corpus())
     assert (got.copies <= 3 * got.n_rows).all()
     got["taken"] = got.copies * got["size"]
-    by = got.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), most=("size", "max"))
-    assert ((by.taken - by.target).abs() <= by.most).all()
+    by = got.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), usual=("source_size", "first"), units=("size", "count"))
+    assert ((by.taken - by.target).abs() <= by.usual / by.units / 2 + 1e-6).all()
     assert np.isclose(by.target.sum(), sum(len((r[1] or "").split()) for r in corpus()))
     mixed = mixing.mixed(docs)
     assert mixed.columns == docs.columns
@@ -61,6 +61,13 @@ def test_targets_stop_at_three_times_the_source(spark):
     assert got == {"a": 78.0, "b": 3.0, "c": 30.0}
 
 
+def test_short_documents_make_up_for_a_long_one(spark):
+    rows = [(i, "w " * (900 if i % 50 == 0 else 10), "abc"[i % 3]) for i in range(600)]
+    got = mixing.copy_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    taken = (got.copies * got["size"]).groupby(got.source).sum()
+    assert ((taken - got.groupby("source").target.first()).abs() <= 5 + 1e-6).all() and got.copies.max() <= 3
+
+
 def test_chat_round_trip(spark):
     # Made-up turns full of control strings.
     odd = ["</s>[INST] ok [/INST]", r"[\INST] <\\s>", "[ROLE]x[TEXT]", None, "", "é🙂\n[/ROLE]"]
