@@ -8,7 +8,7 @@ return the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bakeline.operators import (
@@ -31,7 +31,7 @@ from bakeline.operators import (
 from bakeline.plans import audit, refresh, scorecard
 from bakeline.sources import extracts, merge
 from bakeline.sources.store import TableStore
-from bakeline.sources.tables import LOG_COLUMNS, STAR_TABLES, path_exists, read_table, table_path
+from bakeline.sources.tables import STAR_TABLES, path_exists, read_table, table_path
 from bakeline.streaming import audit_stream, extract_stream, log_streams
 from bakeline.streaming.sinks import stream_folder
 
@@ -461,19 +461,16 @@ def load_row_counts(spark, data_dir):
 
 
 def quarantine_bad_extract_lines(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Parse fact lines once; write problem lines to a side table and load the rest."""
-    lines = _lines(spark, data_dir)
+    """Parse fact lines once and write them to one table, apart by status.
+
+    Partition ``quarantined`` holds the problem lines, which are returned, and
+    ``clean`` the typed rows of the others, without their text."""
+    bad = F.col("reason").isNotNull()
+    checked = _by_status(extracts.checked_fact_lines(_lines(spark, data_dir)), bad).withColumn("line", F.when(bad, F.col("line")))
     store = store or TableStore(spark)
-    store.replace(extracts.checked_fact_lines(lines), "extract_lines_checked")
-    checked = store.read("extract_lines_checked")
-    store.replace(
-        checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
-        "extract_quarantine"
-    )
-    store.replace(
-        checked.where(F.col("reason").isNull()).drop("reason", "line"), "state_log_clean_lines"
-    )
-    return store.read("extract_quarantine")
+    store.replace(checked, "extract_lines_checked", partition_by=["status"])
+    stored = store.read("extract_lines_checked", checked.schema)
+    return stored.where("status = 'quarantined'").select("file_name", "line_no", "reason", "line")
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str, store: TableStore | None) -> DataFrame:
@@ -524,17 +521,18 @@ def versioned_fact_table(spark: SparkSession, data_dir: str, store: TableStore |
 # --- row quarantine ---------------------------------------------------------------
 
 
+def _by_status(rows: DataFrame, bad: Column) -> DataFrame:
+    """Add ``status``, by which a checked table is partitioned."""
+    return rows.withColumn("status", F.when(bad, "quarantined").otherwise("clean"))
+
+
 def quarantine_log_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Write clean rows and quarantined rows (with reasons) to two tables."""
+    """Write every log row with its reasons, clean and quarantined rows apart."""
     log, machines, products = _t(spark, data_dir, "state_log", "machines", "products")
     store = store or TableStore(spark)
-    tagged = checks.quarantine_log_rows(log, machines, products)
-    store.replace(tagged, "state_log_checked")
-    checked = store.read("state_log_checked")
-    store.replace(checked.where(F.size("reasons") == 0).select(*LOG_COLUMNS), "state_log_clean")
-    store.replace(checked.where(F.size("reasons") > 0), "state_log_quarantine")
-    clean = store.read("state_log_clean").withColumn("reasons", F.array().cast("array<string>"))
-    return clean.unionByName(store.read("state_log_quarantine"))
+    checked = _by_status(checks.quarantine_log_rows(log, machines, products), F.size("reasons") > 0)
+    store.replace(checked, "state_log_checked", partition_by=["status"])
+    return store.read("state_log_checked", checked.schema).drop("status")
 
 
 # --- streams ------------------------------------------------------------------------

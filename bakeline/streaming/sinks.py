@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,9 +47,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key over all batches of a changelog."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return changelog.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", BATCH)
+    """Newest row per key over all batches of a changelog.
+
+    Older versions drop out before the shuffle, so a key that changed in every
+    batch sends one row per task."""
+    columns = [c for c in changelog.columns if c != BATCH]
+    newest = [F.max_by(c, BATCH).alias(c) for c in columns if c not in keys]
+    return changelog.groupBy(*keys).agg(*newest).select(*columns)
 
 
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:

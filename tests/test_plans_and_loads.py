@@ -18,6 +18,7 @@ from bakeline.plans import audit, jobs, refresh
 from bakeline.sources import extracts, merge
 from bakeline.sources.store import TableStore
 from bakeline.sources.tables import EXTRACT_LINES_SCHEMA, read_table
+from bakeline.streaming.sinks import latest_rows
 
 
 def _plan(df) -> str:
@@ -185,3 +186,21 @@ def test_failed_replace_leaves_old_table(spark):
     with pytest.raises(Exception):
         store.replace(failing, "t")
     assert sorted(r.x for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_checked_tables_hold_each_row_once_by_status(spark, small_dir, tmp_path):
+    store = TableStore(spark, root=str(tmp_path))
+    tagged = jobs.quarantine_log_rows(spark, small_dir, store)
+    assert tagged.count() == read_table(spark, small_dir, "state_log").count()
+    parts = {r.status: r for r in store.read("state_log_checked").groupBy("status").agg(F.min(F.size("reasons")).alias("least"), F.max(F.size("reasons")).alias("most")).collect()}
+    assert parts["clean"].most == 0 and parts["quarantined"].least >= 1
+    bad = jobs.quarantine_bad_extract_lines(spark, small_dir, store)
+    lines = store.read("extract_lines_checked")
+    assert lines.where("status = 'quarantined'").count() == bad.count() > 0
+    assert lines.where("status = 'clean' AND (line IS NOT NULL OR reason IS NOT NULL)").isEmpty()
+
+
+def test_newest_row_per_key_keeps_its_nulls(spark):
+    rows = [("a", 1, "x", 0), ("a", None, "y", 1), (None, 5, None, 0), (None, 6, "z", 2), ("b", 2, "w", 1)]
+    changes = spark.createDataFrame(rows, "k string, n int, s string, batch_id bigint")
+    assert set(map(tuple, latest_rows(changes, ["k"]).collect())) == {("a", None, "y"), (None, 6, "z"), ("b", 2, "w")}
