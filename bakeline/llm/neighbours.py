@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bakeline.llm.shared import pinned
-from bakeline.llm.vectors import embeddings, usable
+from bakeline.llm.vectors import embeddings, matrix, usable
 
-#: Vectors of one graph, and queries searched together.
-SHARD, BLOCK = 16384, 2048
+#: Vectors of one graph, and queries that one task sends through it.
+SHARD, STREAM = 16384, 65536
 #: Edges that pruning leaves a node, and that it may have before it is pruned.
 DEGREE, MOST = 32, 56
 #: Nodes that a search holds while building and while answering.
 BUILD_BEAM, SEARCH_BEAM = 64, 128
 RELAXED = 1.2
+#: Stands for a missing vec_id inside tasks, after all others.
+NO_ID = 2**63 - 1
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,52 +142,69 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner products per query.
 
     Both have row, vec_id and embedding; a query never finds its own row.
-    Random shards of about ``SHARD`` vectors get a graph each, and every block
-    of queries searches every shard. Returns query_id, rank from 1, vec_id and
-    score, computed in double precision from the stored vectors; ties go to
-    the smaller vec_id."""
+    Random shards of about ``SHARD`` vectors get a graph each, and every query
+    searches every shard. A task loads its graph once and lets up to about
+    ``STREAM`` queries pass, a batch at a time. Returns query_id, rank from 1,
+    vec_id and score, computed in double precision from the stored vectors;
+    ties go to the smaller vec_id, and a row without one comes last."""
     shards = max(1, round(vectors.count() / SHARD))
 
-    def graph(part: pd.DataFrame) -> pd.DataFrame:
+    def built(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("row")
         x = np.stack(part["embedding"].to_numpy()).astype(np.float64)
         edges, entries = build_graph(_flat(x, np.sqrt((x**2).sum(1).max())))
         held = {"shard": part["shard"].iloc[0], "size": x.shape[1], "rows": part["row"].to_numpy().tobytes(), "ids": part["vec_id"].to_numpy(np.int64).tobytes()}
         return pd.DataFrame([held | {"points": x.tobytes(), "edges": edges.tobytes(), "entries": entries.astype(np.int64).tobytes()}])
 
+    def answers(graph: dict, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The nearest rows of one graph for a batch of queries."""
+        rows, ids = np.frombuffer(graph["rows"], np.int64), np.frombuffer(graph["ids"], np.int64)
+        entries, edges = np.frombuffer(graph["entries"], np.int64), np.frombuffer(graph["edges"], np.int32).reshape(-1, MOST)
+        x, points = graph["x"], graph["flat"]
+        for at in range(0, asked.num_rows, 512):
+            some = asked.slice(at, 512)
+            row, name, vectors = some.column("row").to_numpy(), some.column("vec_id").to_numpy(), matrix(some.column("embedding"))
+            ahead = np.concatenate([vectors, np.zeros((len(vectors), 1))], 1).astype(np.float32)
+            found, far = beam_search(points, edges, entries, ahead, max(SEARCH_BEAM, k + 1))
+            query, place = np.nonzero(np.isfinite(far))
+            hit = found[query, place]
+            other = row[query] != rows[hit]
+            query, hit = query[other], hit[other]
+            score = (x[hit] * vectors[query]).sum(1)
+            order = np.lexsort((ids[hit], -score, query))
+            query, hit, score = query[order], hit[order], score[order]
+            top = np.arange(len(query)) - np.searchsorted(query, query) < k
+            columns = (row[query[top]], name[query[top]], ids[hit[top]], score[top])
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in columns], names=["row", "query_id", "vec_id", "score"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph: dict = {}
         for batch in batches:
-            for one in batch.to_pylist():
-                rows, ids = np.frombuffer(one["rows"], np.int64), np.frombuffer(one["ids"], np.int64)
-                x = np.frombuffer(one["points"]).reshape(len(rows), -1)
-                edges = np.frombuffer(one["edges"], np.int32).reshape(-1, MOST)
-                asked = np.array([q["embedding"] for q in one["queries"]], np.float64)
-                points = _flat(x, np.sqrt((x**2).sum(1).max()))
-                ahead = np.concatenate([asked, np.zeros((len(asked), 1))], 1).astype(np.float32)
-                for at in range(0, len(asked), 512):
-                    found, far = beam_search(points, edges, np.frombuffer(one["entries"], np.int64), ahead[at : at + 512], max(SEARCH_BEAM, k + 1))
-                    query, place = np.nonzero(np.isfinite(far))
-                    hit = found[query, place]
-                    query += at
-                    own = np.array([q["row"] for q in one["queries"]])[query] == rows[hit]
-                    query, hit = query[~own], hit[~own]
-                    score = (x[hit] * asked[query]).sum(1)
-                    order = np.lexsort((ids[hit], -score, query))
-                    query, hit, score = query[order], hit[order], score[order]
-                    top = np.arange(len(query)) - np.searchsorted(query, query) < k
-                    row, name = (np.array([q[c] for q in one["queries"]])[query[top]] for c in ("row", "vec_id"))
-                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in (row, name, ids[hit[top]], score[top])], names=["row", "query_id", "vec_id", "score"])
-
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
+            heads = np.flatnonzero(batch.column("graph").is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for start, end in zip([0, *heads], [*heads, batch.num_rows]):
+                if start in heads:
+                    graph = batch.column("graph")[start].as_py()
+                    x = np.frombuffer(graph["points"]).reshape(-1, graph["size"])
+                    graph |= {"x": x, "flat": _flat(x, np.sqrt((x**2).sum(1).max()))}
+                    start += 1
+                yield from answers(graph, batch.slice(start, end - start))
+
+    named = vectors.withColumn("vec_id", F.coalesce("vec_id", F.lit(NO_ID)))
+    dealt = named.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
     kinds = "shard int, size int, rows binary, ids binary, points binary, edges binary, entries binary"
-    graphs = pinned(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(graph, kinds))
-    many = max(1, round(queries.count() / BLOCK))
-    block = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(many)).alias("block")
-    asked = queries.groupBy(block).agg(F.collect_list(F.struct("row", "vec_id", "embedding")).alias("queries"))
-    sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(graphs, "shard")
-    found = sent.repartition(shards * many, "shard", "block").mapInArrow(search, "row bigint, query_id bigint, vec_id bigint, score double")
+    graphs = pinned(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(built, kinds))
+    streams = max(1, round(queries.count() / STREAM))
+    every = F.explode(F.sequence(F.lit(0), F.lit(streams - 1))).alias("stream")
+    loaded = graphs.select("shard", every, F.struct("size", "rows", "ids", "points", "edges", "entries").alias("graph"))
+    asked = queries.select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.pmod(F.xxhash64("row", F.lit(1)), F.lit(streams)).cast("int").alias("stream"),
+        "row", "vec_id", "embedding",
+    )
+    sent = loaded.unionByName(asked, allowMissingColumns=True).repartition(shards * streams, "shard", "stream")
+    in_order = sent.sortWithinPartitions("shard", "stream", F.col("graph").isNull())  # each graph before its queries
+    found = in_order.mapInArrow(search, "row bigint, query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.nullif("vec_id", F.lit(NO_ID)).alias("vec_id"), "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

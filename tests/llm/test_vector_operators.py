@@ -49,7 +49,10 @@ def test_less_than_one_link_is_lost(count):
     assert (1 - shared) ** tables * count * (count - 1) / 2 < 1
 
 
-def test_search_recall(spark, points):
+@pytest.mark.parametrize("shard, stream", [(16384, 65536), (200, 10)])  # one graph, and several with several streams of queries
+def test_search_recall(spark, points, monkeypatch, shard, stream):
+    monkeypatch.setattr(neighbours, "SHARD", shard)
+    monkeypatch.setattr(neighbours, "STREAM", stream)
     rows = pinned(usable(table(spark, points)).withColumn("row", F.monotonically_increasing_id()))
     got = neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), 20).toPandas()
     score = points.astype(float) @ points.astype(float).T
@@ -61,6 +64,12 @@ def test_search_recall(spark, points):
     assert hits / len(got) >= 0.9 and len(got) == 600
 
 
+def test_rows_without_an_id_are_found(spark):
+    rows = spark.createDataFrame([(0, 20, [1.0, 0.0]), (1, None, [2.0, 0.0]), (2, 5, [1.0, 1.0]), (3, None, [1.0, 3.0])], "row long, " + KINDS)
+    got = neighbours.nearest(rows, rows.where("vec_id = 20")).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(20, 1, None, 2.0), (20, 2, 5, 1.0), (20, 3, None, 1.0)]
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], KINDS)
     assert vector_copies.near_vectors(none).count() == 0
