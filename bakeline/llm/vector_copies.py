@@ -78,16 +78,18 @@ def vector_links(classes: DataFrame, threshold: float) -> DataFrame:
     bits, tables = buckets_for(count, threshold)
     errors = math.sqrt(-2 * math.log(miss_chance(count)))  # a normal error is larger with half that chance at most
     turn = rotation(size, max(bits * tables, 4 * size))
+    narrow, kind = (np.int16, "smallint") if bits < 16 else (np.int32, "int")  # keys travel with each vector
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signs = (matrix(batch.column(2)) @ turn[:, : bits * tables] > 0).reshape(-1, tables, bits)
             keys = signs @ (1 << np.arange(bits))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys.astype(np.int32)), pa.list_(pa.int32()))], names=[*batch.schema.names, "keys"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys.astype(narrow)), pa.list_(pa.from_numpy_dtype(narrow)))], names=[*batch.schema.names, "keys"])
 
-    marked = pinned(classes.select("row", "n_rows", "embedding").mapInArrow(coded, "row bigint, n_rows bigint, embedding array<float>, keys array<int>"))
+    marked = pinned(classes.select("row", "n_rows", "embedding").mapInArrow(coded, f"row bigint, n_rows bigint, embedding array<float>, keys array<{kind}>"))
     posts = marked.select("*", F.posexplode("keys").alias("place", "key"))
-    large = marked.select(F.posexplode("keys").alias("place", "key")).groupBy("place", "key").count().where(F.col("count") > LARGEST)
+    # Written first, so that its size is known: while it is small, the vectors needn't move to meet it.
+    large = pinned(marked.select(F.posexplode("keys").alias("place", "key")).groupBy("place", "key").count().where(F.col("count") > LARGEST))
     parts = F.coalesce(F.ceil(F.col("count") / LARGEST), F.lit(1)).cast("int")
     dealt = posts.join(large, ["place", "key"], "left").withColumn("parts", parts)
     dealt = dealt.withColumn("side", F.pmod(F.hash("row"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
