@@ -47,6 +47,9 @@ def misspelled_names(names: DataFrame, distance: int = 2, times: int = 10) -> Da
 
 
 def misspelled_products(log: DataFrame) -> DataFrame:
-    """Product names of the log that are typing errors of a more common one."""
+    """Product names of the log that are typing errors of a more common one.
+
+    The names are counted once and kept: they are few, and are cut into parts
+    in several ways."""
     names = log.where(F.col("product").isNotNull()).groupBy(norm_key("product").alias("name")).agg(F.count("*").alias("log_rows"))
-    return misspelled_names(names)
+    return misspelled_names(names.localCheckpoint())
