@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from bakeline.operators import misspellings
+from bakeline.operators import discovery, misspellings
 from bakeline.sources.tables import LOG_SCHEMA
 
 
@@ -27,3 +27,9 @@ def test_misspelled_products_count_names_once(spark):
     found = misspellings.misspelled_products(log)
     assert [tuple(r) for r in found.collect()] == [("oat bits", "oat bites", 1, 3)]
     assert "Range" not in plan(found)
+
+
+def test_keys_are_counted_by_digests(spark):
+    rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, 1.0)], "x string, y string, z double")
+    assert discovery._different(rows, ["x", "y", "z"]) == 3
+    assert discovery._different(rows, ["x", "z"]) == 3
