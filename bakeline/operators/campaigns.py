@@ -14,28 +14,20 @@ from bakeline.operators.timeline import stretches
 def production_campaigns(log: DataFrame) -> DataFrame:
     """Stretches of a machine's consecutive rows on one product.
 
-    Rows that agree in machine, times and product stand side by side anyway, so
-    they are summed first. Changes are then found per machine and start day and
-    numbered through over the days."""
-    state = state_of()
-
-    def minutes(where, name):
-        return F.sum(F.when(where, F.coalesce("duration", F.lit(0.0))).otherwise(0.0)).alias(name)
-
-    rows = (
-        log.where(F.col("start_date_time").isNotNull() & F.col("product").isNotNull())
-        .groupBy(norm_key("machine").alias("_g"), F.to_date("start_date_time").alias("_b"), "start_date_time", "end_date_time", norm_key("product").alias("product"))
-        .agg(
-            F.count("*").alias("log_rows"), minutes(is_run(state), "run_min"), minutes(is_downtime(state), "downtime_min"),
-            F.sum(F.coalesce("total_biscuits_made", F.lit(0))).alias("total_output"), F.sum(F.coalesce("good_made_biscuits", F.lit(0))).alias("good_output"),
-        )
+    Changes are found per machine and start day, where rows are summed, and the
+    days of a campaign are then put together."""
+    rows = log.where(F.col("start_date_time").isNotNull() & F.col("product").isNotNull()).select(
+        norm_key("machine").alias("_g"), F.to_date("start_date_time").alias("_b"), "start_date_time", "end_date_time", norm_key("product").alias("product"),
+        state_of().alias("state"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("duration", "total_biscuits_made", "good_made_biscuits")],
     )
+    running, down = F.coalesce(is_run(F.col("state")), F.lit(False)), F.coalesce(is_downtime(F.col("state")), F.lit(False))
+    rows = rows.select("*", F.when(running, F.col("duration")).otherwise(0.0).alias("run"), F.when(down, F.col("duration")).otherwise(0.0).alias("down")).drop("state", "duration")
     order = [F.col("start_date_time"), F.col("end_date_time").asc_nulls_last(), F.col("product")]
-    placed = stretches(rows, order, "product")
-    return placed.groupBy(F.col("_g").alias("machine"), "product", "number").agg(
-        F.min("start_date_time").alias("campaign_start"), F.max("end_date_time").alias("campaign_end"),
-        *[F.sum(c).alias(c) for c in ("log_rows", "run_min", "downtime_min", "total_output", "good_output")],
-    ).drop("number")
+    sums = {"log_rows": F.count("*"), "run_min": F.sum("run"), "downtime_min": F.sum("down"), "total_output": F.sum("total_biscuits_made"), "good_output": F.sum("good_made_biscuits")}
+    parts = stretches(rows, order, "product", {"campaign_start": F.min("start_date_time"), "campaign_end": F.max("end_date_time"), **sums})
+    return parts.groupBy(F.col("_g").alias("machine"), "_place", "number", "product").agg(
+        F.min("campaign_start").alias("campaign_start"), F.max("campaign_end").alias("campaign_end"), *[F.sum(c).alias(c) for c in sums]
+    ).drop("_place", "number").select("machine", "product", "campaign_start", "campaign_end", *sums)
 
 
 def weekly_pallet_output(log: DataFrame, machines: DataFrame, products: DataFrame, packing_type: str = "casing") -> DataFrame:

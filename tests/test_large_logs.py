@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from bakeline.operators import discovery, misspellings
+from bakeline.operators import discovery, misspellings, timeline
 from bakeline.sources.tables import LOG_SCHEMA
 
 
@@ -33,3 +33,7 @@ def test_keys_are_counted_by_digests(spark):
     rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, 1.0)], "x string, y string, z double")
     assert discovery._different(rows, ["x", "y", "z"]) == 3
     assert discovery._different(rows, ["x", "z"]) == 3
+
+
+def test_changeovers_read_the_log_once(log):
+    assert plan(timeline.changeover_duration_by_pair(log)).count("Scan ExistingRDD") == 1
