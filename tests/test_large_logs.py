@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from bakeline.operators import discovery, misspellings, timeline
+from bakeline.operators import campaigns, discovery, misspellings, timeline
 from bakeline.sources.tables import LOG_SCHEMA
 
 
@@ -37,3 +37,9 @@ def test_keys_are_counted_by_digests(spark):
 
 def test_changeovers_read_the_log_once(log):
     assert plan(timeline.changeover_duration_by_pair(log)).count("Scan ExistingRDD") == 1
+
+
+def test_campaigns_read_the_log_once(log):
+    found = campaigns.production_campaigns(log)
+    assert plan(found).count("Scan ExistingRDD") == 1
+    assert sorted((r.product, r.log_rows) for r in found.collect()) == [("a", 1), ("a", 4), ("b", 1)]
