@@ -43,3 +43,9 @@ def test_campaigns_read_the_log_once(log):
     found = campaigns.production_campaigns(log)
     assert plan(found).count("Scan ExistingRDD") == 1
     assert sorted((r.product, r.log_rows) for r in found.collect()) == [("a", 1), ("a", 4), ("b", 1)]
+
+
+def test_hours_of_a_clock_reset_are_not_moved(log):
+    assert timeline.busy_hours(log).count() <= 8
+    hours = timeline.hourly_machine_utilization(log)
+    assert hours.count() == (datetime(2024, 1, 5, 4) - datetime(2000, 1, 1)).total_seconds() / 3600
