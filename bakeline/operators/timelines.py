@@ -93,15 +93,14 @@ def conflict_free_timeline(log: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("place", F.when(inside, F.col("day")))
     order = Window.partitionBy("machine", "place").orderBy("from_s")
     goes_on = [F.lag(a).over(order).eqNullSafe(F.col(b)) for a, b in (("to_s", "from_s"), ("state", "state"), ("product", "product"))]
-    marked = pieces.withColumn("starts", (~(goes_on[0] & goes_on[1] & goes_on[2])).cast("long"))
-    numbered = marked.withColumn("number", F.sum("starts").over(order))
+    marked = pieces.withColumn("starts", ~(goes_on[0] & goes_on[1] & goes_on[2]))
+    begun = F.last(F.when(F.col("starts"), F.col("from_s")), ignorenulls=True).over(order)
+    ended = marked.select("machine", begun.alias("a"), F.col("to_s").alias("b"), "state", "product", F.lead("starts", 1, True).over(order).alias("ends"))
 
     def time(seconds):
         return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
-    return numbered.groupBy("machine", "place", "number", "state", "product").agg(F.min("from_s").alias("a"), F.max("to_s").alias("b")).select(
-        "machine", time(F.col("a")).alias("segment_start"), time(F.col("b")).alias("segment_end"), "state", "product"
-    )
+    return ended.where("ends").select("machine", time(F.col("a")).alias("segment_start"), time(F.col("b")).alias("segment_end"), "state", "product")
 
 
 def breakdown_survival(log: DataFrame, machines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from bakeline.operators import campaigns, discovery, misspellings, timeline
+from bakeline.operators import campaigns, discovery, misspellings, timeline, timelines
 from bakeline.sources.tables import LOG_SCHEMA
 
 
@@ -49,3 +49,7 @@ def test_hours_of_a_clock_reset_are_not_moved(log):
     assert timeline.busy_hours(log).count() <= 8
     hours = timeline.hourly_machine_utilization(log)
     assert hours.count() == (datetime(2024, 1, 5, 4) - datetime(2000, 1, 1)).total_seconds() / 3600
+
+
+def test_timeline_holds_no_groups(log):
+    assert "HashAggregate" not in plan(timelines.conflict_free_timeline(log))
