@@ -22,13 +22,19 @@ def _pad_normalised(df: DataFrame, cols=LOG_COLUMNS) -> list[Column]:
     return out
 
 
+def _together(log: DataFrame) -> DataFrame:
+    """The log with possible copies in one partition. Nearly all rows differ, so
+    counting copies before they move would hold all rows of a task for nothing."""
+    return log.repartition("machine", "start_date_time", "end_date_time", "product")
+
+
 def duplicate_groups(log: DataFrame) -> DataFrame:
     """Groups of rows equal on all columns after normalisation, with sizes.
 
     This is the one shuffle the size of the log that the audit needs; every
     duplicate measure below is derived from its result.
     """
-    return log.select(*_pad_normalised(log)).groupBy(*LOG_COLUMNS).agg(
+    return _together(log.select(*_pad_normalised(log))).groupBy(*LOG_COLUMNS).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
 
@@ -91,7 +97,7 @@ def duplicate_target_keys(targets: DataFrame) -> DataFrame:
 
 def dedup_log(log: DataFrame) -> DataFrame:
     """One row per distinct combination of the stored values, compared exactly."""
-    return log.dropDuplicates()
+    return _together(log).dropDuplicates()
 
 
 def spelling_variants(products: DataFrame) -> DataFrame:

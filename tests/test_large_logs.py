@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from bakeline.operators import campaigns, discovery, misspellings, timeline, timelines
+from bakeline.operators import campaigns, discovery, misspellings, quality, timeline, timelines
 from bakeline.sources.tables import LOG_SCHEMA
 
 
@@ -53,3 +53,11 @@ def test_hours_of_a_clock_reset_are_not_moved(log):
 
 def test_timeline_holds_no_groups(log):
     assert "HashAggregate" not in plan(timelines.conflict_free_timeline(log))
+
+
+@pytest.mark.parametrize("report", [
+    quality.dedup_log,
+])
+def test_copies_are_counted_after_they_moved(log, report):
+    steps = plan(report(log))
+    assert steps.rindex("Exchange") > steps.rindex("HashAggregate")
