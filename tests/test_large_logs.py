@@ -56,7 +56,7 @@ def test_timeline_holds_no_groups(log):
 
 
 @pytest.mark.parametrize("report", [
-    quality.dedup_log, quality.duplicate_group_count, quality.duplicate_rows,
+    quality.dedup_log, quality.duplicate_surplus, quality.duplicate_group_count, quality.duplicate_rows,
 ])
 def test_copies_are_counted_after_they_moved(log, report):
     steps = plan(report(log))
