@@ -12,6 +12,11 @@ final per-machine values are resolved when the result is read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,11 +150,14 @@ def streaming_hourly_output(spark: SparkSession, source: str, folder: str, max_f
 
 # --- latest state per machine -------------------------------------------------
 
-CURRENT_SCHEMA = (
+LATEST_SCHEMA = (
     "_mk string, _sp string, best struct<_neg_start:bigint, _end_null:boolean, _neg_end:bigint, "
     "_state_null:boolean, state:string, product:string, start_date_time:timestamp_ntz, "
-    "end_date_time:timestamp_ntz>, batch_id bigint"
+    "end_date_time:timestamp_ntz>"
 )
+CURRENT_SCHEMA = f"{LATEST_SCHEMA}, batch_id bigint"
+# Rows that a task gathers before it drops those that are out of date.
+_GATHERED = 100_000
 
 
 def _recency() -> Column:
@@ -172,10 +180,37 @@ def _recency() -> Column:
     )
 
 
+def latest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a task's rows, the one with the smallest ``best`` per machine and spelling.
+
+    Holds up to twice as many rows as there are such pairs, and ``_GATHERED``
+    more."""
+
+    def latest(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        fields = pa.Table.from_struct_array(rows["best"])
+        order = pc.sort_indices(fields, sort_keys=[(name, "ascending") for name in fields.column_names], null_placement="at_start")
+        ranked = rows.select(["_mk", "_sp"]).take(order).append_column("rank", pa.array(np.arange(len(rows))))
+        return rows.take(order.take(ranked.group_by(["_mk", "_sp"]).aggregate([("rank", "min")])["rank_min"]))
+
+    held, kept, new = [], 0, 0
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        new += batch.num_rows
+        if new > kept + _GATHERED:
+            held = [latest(pa.concat_tables(held))]
+            kept, new = held[0].num_rows, 0
+    if held:
+        yield from latest(pa.concat_tables(held)).to_batches(10_000)
+
+
 def current_state_stream(stream: DataFrame) -> DataFrame:
-    """Latest row per (machine key, spelling), in update mode."""
-    rows = stream.where(F.col("start_date_time").isNotNull())
-    return rows.groupBy(*_mk()).agg(F.min(_recency()).alias("best"))
+    """Latest row per (machine key, spelling), in update mode.
+
+    A minimum over structs sorts its input, so each task first drops the rows
+    that are out of date, and only sorts one row per spelling."""
+    rows = stream.where(F.col("start_date_time").isNotNull()).select(*_mk(), _recency().alias("best"))
+    return rows.mapInArrow(latest_of_each, LATEST_SCHEMA).groupBy("_mk", "_sp").agg(F.min("best").alias("best"))
 
 
 def start_current_state(stream: DataFrame, folder: str, trigger: dict | None = None):

@@ -21,7 +21,7 @@ from bakeline.sources.tables import path_exists
 BATCH = "batch_id"
 # Bumped whenever a stream's state or output layout changes, so a changed
 # query starts a fresh checkpoint instead of resuming an incompatible one.
-STREAM_LAYOUT_VERSION = 1
+STREAM_LAYOUT_VERSION = 2
 
 
 def changelog_writer(path: str):

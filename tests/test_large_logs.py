@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from bakeline.operators import campaigns, discovery, misspellings, quality, timeline, timelines
 from bakeline.sources.tables import LOG_SCHEMA
+from bakeline.streaming import log_streams
 
 
 @pytest.fixture()
@@ -61,3 +63,16 @@ def test_timeline_holds_no_groups(log):
 def test_copies_are_counted_after_they_moved(log, report):
     steps = plan(report(log))
     assert steps.rindex("Exchange") > steps.rindex("HashAggregate")
+
+
+def test_live_board_drops_old_rows_before_it_sorts(log, monkeypatch):
+    steps = plan(log_streams.current_state_stream(log))
+    assert steps.rindex("MapInArrow") > steps.rindex("SortAggregate")
+
+    monkeypatch.setattr(log_streams, "_GATHERED", 2)
+    best = [(2, None), (1, "b"), (1, None), (3, "a"), (1, "a"), (0, "z"), (5, None)]
+    keys = ["m", "m", "m", None, None, "n", "m"]
+    rows = pa.table({"_mk": keys, "_sp": keys, "best": [{"_neg_start": s, "product": p} for s, p in best]})
+    left = pa.Table.from_batches(log_streams.latest_of_each(iter(rows.to_batches(2)))).to_pylist()
+    assert {r["_mk"]: tuple(r["best"].values()) for r in left} == {"m": (1, None), None: (1, "a"), "n": (0, "z")}
+    assert len(left) == 3
